@@ -1,0 +1,35 @@
+"""Joins against dimension-sized tables.
+
+A side is broadcast only after its row count has been checked against a
+bound; above the bound the join stays a shuffle join, which adaptive execution
+may still turn into a broadcast from measured sizes. Counting a stored table
+reads only Parquet footers, so callers pass stored or materialised tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast by row count (a dimension row is well under 1 kB).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+class SmallSide:
+    """A table whose size is checked once, then joined many times."""
+
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+        self.df = df
+        self.rows = df.count()
+        self.broadcastable = self.rows <= max_rows
+
+    def side(self, *columns: str) -> DataFrame:
+        df = self.df.select(*columns) if columns else self.df
+        return F.broadcast(df) if self.broadcastable else df
+
+
+def join_small(large: DataFrame, small: DataFrame | SmallSide, on, how: str = "inner",
+               columns: tuple[str, ...] = ()) -> DataFrame:
+    """Join ``large`` with a dimension-sized side, broadcasting it when its size allows."""
+    side = small if isinstance(small, SmallSide) else SmallSide(small)
+    return large.join(side.side(*columns), on, how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brume.operators.joins import SmallSide
+from brume.operators.readings import RAW_STEPS_SQL
 
 
 def catalog_mismatch(clean: DataFrame, sites: DataFrame) -> DataFrame:
@@ -21,3 +22,11 @@ def catalog_mismatch(clean: DataFrame, sites: DataFrame) -> DataFrame:
     names = catalog.side("catalog_ville").withColumnRenamed("catalog_ville", "ville")
     mismatched = per_name.join(names, "ville", "left_anti")
     return mismatched.join(catalog.side(), "abbr", "left").select("ville", "abbr", "n_rows", "catalog_ville")
+
+
+# Reference SQL (DuckDB dialect); ``clean`` is the step of the same name in RAW_STEPS_SQL.
+CATALOG_MISMATCH_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT c.ville, c.abbr, CAST(count(*) AS BIGINT) AS n_rows, max(s.ville) AS catalog_ville
+FROM clean c LEFT JOIN aq_sites s ON s.abbr = c.abbr
+WHERE c.ville IS NULL OR c.ville NOT IN (SELECT ville FROM aq_sites)
+GROUP BY c.ville, c.abbr"""

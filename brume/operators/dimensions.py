@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.functions import timeparts as tp
+from brume.operators.readings import RAW_STEPS_SQL
 from brume.schemas import DIM_DATE, DIM_HEURE, DIM_VILLE
 
 
@@ -117,3 +118,79 @@ def extend_dim_time(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Times of day of ``clean`` not stored, with ids above the stored maximum."""
     fresh = _new_keys(observed_times(clean), stored, "heure_utc")
     return time_rows(_with_rank_id(fresh, "heure_utc", "heure_id", max_id(stored, "heure_id")))
+
+
+# Reference SQL (DuckDB dialect); ``clean`` is the step of RAW_STEPS_SQL.
+_DAY_LIST = "[" + ", ".join(f"'{n}'" for n in tp.DAY_NAMES) + "]"
+_MONTH_LIST = "[" + ", ".join(f"'{n}'" for n in tp.MONTH_NAMES) + "]"
+
+
+def _date_parts_sql(id_expr: str) -> str:
+    return f"""SELECT CAST({id_expr} AS BIGINT) AS date_id, date_utc,
+       CAST(day(date_utc) AS SMALLINT) AS jour, CAST(month(date_utc) AS SMALLINT) AS mois,
+       CAST(quarter(date_utc) AS SMALLINT) AS trimestre, CAST(year(date_utc) AS SMALLINT) AS annee,
+       CAST(isodow(date_utc) - 1 AS SMALLINT) AS jour_semaine,
+       {_DAY_LIST}[isodow(date_utc)] AS nom_jour, {_MONTH_LIST}[month(date_utc)] AS nom_mois"""
+
+
+def _time_parts_sql(id_expr: str) -> str:
+    return f"""SELECT CAST({id_expr} AS BIGINT) AS heure_id, heure_utc,
+       CAST(substr(heure_utc, 1, 2) AS SMALLINT) AS heure,
+       CAST(substr(heure_utc, 4, 2) AS SMALLINT) AS minute,
+       CASE WHEN CAST(substr(heure_utc, 1, 2) AS INTEGER) < 6 THEN 'nuit'
+            WHEN CAST(substr(heure_utc, 1, 2) AS INTEGER) < 12 THEN 'matin'
+            WHEN CAST(substr(heure_utc, 1, 2) AS INTEGER) < 18 THEN 'apres-midi'
+            ELSE 'soiree' END AS periode_journee"""
+
+
+CITY_ROWS_SQL = """
+first_rows AS (
+    SELECT abbr, ville, pays, latitude, longitude FROM (
+        SELECT *, row_number() OVER (PARTITION BY abbr ORDER BY timestamp_utc) AS rn
+        FROM clean WHERE abbr IS NOT NULL) WHERE rn = 1
+)"""
+
+BUILD_DIM_CITY_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY abbr) AS BIGINT) AS ville_id, ville, abbr, pays, latitude, longitude
+FROM first_rows"""
+
+BUILD_DIM_DATE_SQL = f"""WITH {RAW_STEPS_SQL},
+dates AS (SELECT DISTINCT date_utc FROM clean WHERE date_utc IS NOT NULL)
+{_date_parts_sql("row_number() OVER (ORDER BY date_utc)")} FROM dates"""
+
+BUILD_DIM_TIME_SQL = f"""WITH {RAW_STEPS_SQL},
+times AS (SELECT DISTINCT heure_utc FROM clean WHERE heure_utc IS NOT NULL)
+{_time_parts_sql("row_number() OVER (ORDER BY heure_utc)")} FROM times"""
+
+NEW_DIMENSION_ROWS_SQL = f"""
+new_cities AS (
+    SELECT CAST((SELECT coalesce(max(ville_id), 0) FROM dim_ville)
+                + row_number() OVER (ORDER BY abbr) AS BIGINT) AS ville_id,
+           ville, abbr, pays, latitude, longitude
+    FROM first_rows WHERE abbr NOT IN (SELECT abbr FROM dim_ville)
+),
+new_date_keys AS (
+    SELECT DISTINCT date_utc FROM clean
+    WHERE date_utc IS NOT NULL AND date_utc NOT IN (SELECT date_utc FROM dim_date)
+),
+new_dates AS (
+    {_date_parts_sql("(SELECT coalesce(max(date_id), 0) FROM dim_date) + row_number() OVER (ORDER BY date_utc)")}
+    FROM new_date_keys
+),
+new_time_keys AS (
+    SELECT DISTINCT heure_utc FROM clean
+    WHERE heure_utc IS NOT NULL AND heure_utc NOT IN (SELECT heure_utc FROM dim_heure)
+),
+new_times AS (
+    {_time_parts_sql("(SELECT coalesce(max(heure_id), 0) FROM dim_heure) + row_number() OVER (ORDER BY heure_utc)")}
+    FROM new_time_keys
+)"""
+
+EXTEND_DIM_VILLE_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {NEW_DIMENSION_ROWS_SQL}
+SELECT * FROM new_cities"""
+
+EXTEND_DIM_DATE_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {NEW_DIMENSION_ROWS_SQL}
+SELECT * FROM new_dates"""
+
+EXTEND_DIM_TIME_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {NEW_DIMENSION_ROWS_SQL}
+SELECT * FROM new_times"""

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.operators.joins import SmallSide
+from brume.operators.dimensions import CITY_ROWS_SQL, NEW_DIMENSION_ROWS_SQL
+from brume.operators.readings import RAW_STEPS_SQL
 from brume.schemas import FAIT, POLLUTANTS
 
 FACT_KEYS = ["ville_id", "date_id", "heure_id"]
@@ -189,3 +191,94 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule", F.col("violations").cast("long").alias("violations"))
+
+
+# Reference SQL (DuckDB dialect). ``stored_minutes`` are the stored facts
+# through their dimensions; ``batch`` is the valid clean rows, first of each minute.
+_MEASURE_LIST = ", ".join(MEASURES)
+
+FACT_STEPS_SQL = f"""
+stored_minutes AS (
+    SELECT v.abbr, d.date_utc, h.heure_utc, {", ".join("f." + m for m in MEASURES)}
+    FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+    JOIN dim_date d USING (date_id) JOIN dim_heure h USING (heure_id)
+),
+batch AS (
+    SELECT abbr, date_utc, heure_utc, {_MEASURE_LIST} FROM (
+        SELECT *, row_number() OVER (PARTITION BY abbr, date_utc, heure_utc ORDER BY timestamp_utc) AS rn
+        FROM clean WHERE aqi IS NOT NULL) WHERE rn = 1
+),
+appended AS (
+    SELECT b.* FROM batch b
+    WHERE NOT EXISTS (SELECT 1 FROM stored_minutes s
+                      WHERE s.abbr = b.abbr AND s.date_utc = b.date_utc AND s.heure_utc = b.heure_utc)
+)"""
+
+RESOLVE_FACT_KEYS_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {NEW_DIMENSION_ROWS_SQL},
+all_cities AS (SELECT abbr, ville_id FROM dim_ville UNION ALL SELECT abbr, ville_id FROM new_cities),
+all_dates AS (SELECT date_utc, date_id FROM dim_date UNION ALL SELECT date_utc, date_id FROM new_dates),
+all_times AS (SELECT heure_utc, heure_id FROM dim_heure UNION ALL SELECT heure_utc, heure_id FROM new_times)
+SELECT c.abbr, c.timestamp_utc, v.ville_id, d.date_id, h.heure_id
+FROM clean c JOIN all_cities v USING (abbr) JOIN all_dates d USING (date_utc)
+JOIN all_times h USING (heure_utc)
+WHERE c.aqi IS NOT NULL"""
+
+APPEND_NEW_FACTS_SQL = f"""WITH {RAW_STEPS_SQL}, {FACT_STEPS_SQL}
+SELECT * FROM appended"""
+
+LOAD_WAREHOUSE_SQL = f"""WITH {RAW_STEPS_SQL}, {FACT_STEPS_SQL}
+SELECT * FROM stored_minutes UNION ALL SELECT * FROM appended"""
+
+REBUILD_WAREHOUSE_SQL = f"""WITH {RAW_STEPS_SQL}, {FACT_STEPS_SQL}
+SELECT * FROM batch"""
+
+APPEND_STRICT_SQL = f"""WITH {RAW_STEPS_SQL}, {FACT_STEPS_SQL},
+keys AS (
+    SELECT abbr, date_utc, heure_utc, CAST(count(*) AS BIGINT) AS batch_rows
+    FROM clean WHERE aqi IS NOT NULL GROUP BY abbr, date_utc, heure_utc
+),
+flagged AS (
+    SELECT k.*, EXISTS (SELECT 1 FROM stored_minutes s WHERE s.abbr = k.abbr AND s.date_utc = k.date_utc
+                        AND s.heure_utc = k.heure_utc) AS in_store
+    FROM keys k
+)
+SELECT abbr, date_utc, heure_utc, in_store, batch_rows FROM flagged WHERE in_store OR batch_rows >= 2"""
+
+WORST_DAYS_FROM_RAW_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {FACT_STEPS_SQL},
+daily AS (
+    SELECT n.ville, b.date_utc, CAST(sum(b.aqi) AS BIGINT) AS s, count(*) AS n
+    FROM batch b JOIN first_rows n USING (abbr) GROUP BY n.ville, b.date_utc
+)
+SELECT ville, date_utc, CAST((20 * s + n) // (2 * n) AS DOUBLE) / 10 AS aqi_moyen
+FROM daily WHERE s >= 3 * n ORDER BY aqi_moyen DESC, ville, date_utc LIMIT 10"""
+
+FULL_VIEW_SQL = f"""
+SELECT f.fait_id, v.ville, v.abbr, v.pays, v.latitude, v.longitude,
+       d.date_utc, d.jour, d.mois, d.trimestre, d.annee, d.nom_jour, d.nom_mois,
+       h.heure_utc, h.heure, h.periode_journee, {", ".join("f." + m for m in MEASURES)}
+FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+JOIN dim_date d USING (date_id) JOIN dim_heure h USING (heure_id)"""
+
+
+def _check_sql() -> str:
+    parts = []
+    for name, cols in NOT_NULL.items():
+        for c in cols:
+            parts.append(f"SELECT '{name}.{c}.not_null' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS v FROM {name}")
+    for name, cols in MAX_LEN.items():
+        for c, n in cols:
+            parts.append(f"SELECT '{name}.{c}.max_len', count(*) FILTER (WHERE length({c}) > {n}) FROM {name}")
+    for name, keys in UNIQUE.items():
+        for cols in keys:
+            k = ", ".join(cols)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"SELECT '{name}.{'+'.join(cols)}.unique', coalesce(sum(n), 0) FROM "
+                         f"(SELECT count(*) AS n FROM {name} WHERE {nn} GROUP BY {k} HAVING count(*) > 1)")
+    for col, dim in FOREIGN:
+        parts.append(f"SELECT 'fait_qualite_air.{col}.fk', count(*) FROM fait_qualite_air "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)")
+    return ("SELECT rule, CAST(v AS BIGINT) AS violations FROM (\n"
+            + "\nUNION ALL ".join(parts) + "\n)")
+
+
+CHECK_CONSTRAINTS_SQL = _check_sql()

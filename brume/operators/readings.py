@@ -149,3 +149,98 @@ def approx_readings_per_city(reading_rows: DataFrame, rsd: float = 0.01) -> Data
     return (reading_rows.where(F.col("abbr").isNotNull())
             .groupBy("abbr")
             .agg(F.approx_count_distinct("timestamp_utc", rsd).cast("long").alias("n_times")))
+
+
+# Reference SQL (DuckDB dialect) over the landings table ``raw_files``: the
+# current landing per path, the parse outcome, the usable entries and the clean
+# rows. The queries below select from these named steps.
+_ENVELOPE_SHAPE = (
+    '{"list": [{"main": {"aqi": "INTEGER"}, "components": {'
+    + ", ".join(f'"{p}": "DOUBLE"' for p in POLLUTANTS)
+    + '}, "dt": "BIGINT"}], "_meta": {"ville": "VARCHAR", "abbr": "VARCHAR", "pays": "VARCHAR",'
+    ' "lat": "DOUBLE", "lon": "DOUBLE", "type": "VARCHAR"}}'
+)
+
+RAW_STEPS_SQL = f"""
+current_files AS (
+    SELECT file_id, path, landed_at, body FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS rn
+        FROM raw_files) WHERE rn = 1
+),
+parsed_files AS (
+    SELECT file_id, path, landed_at,
+           CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT'
+                ELSE false END AS parsed,
+           body
+    FROM current_files
+),
+docs AS (
+    SELECT file_id, path, landed_at, parsed,
+           CASE WHEN parsed THEN json_transform(body, '{_ENVELOPE_SHAPE}') END AS doc
+    FROM parsed_files
+),
+files AS (
+    SELECT file_id, path, landed_at, parsed, doc.list AS entries, doc._meta AS meta,
+           CASE WHEN NOT parsed THEN 'unparsable'
+                WHEN doc.list IS NULL OR len(doc.list) = 0 THEN 'no_list'
+                WHEN doc._meta IS NULL OR doc._meta.abbr IS NULL THEN 'no_code' END AS file_reason
+    FROM docs
+),
+positions AS (
+    SELECT path, meta, entries, unnest(range(len(entries))) AS pos
+    FROM files WHERE file_reason IS NULL
+),
+entry_rows AS (
+    SELECT path AS src_path, CAST(pos AS INTEGER) AS src_pos, meta, entries[pos + 1] AS e
+    FROM positions
+),
+readings AS (
+    SELECT src_path, src_pos,
+           meta.ville AS ville, meta.abbr AS abbr, meta.pays AS pays,
+           meta.lat AS latitude, meta.lon AS longitude,
+           make_timestamp(e.dt * 1000000) AS timestamp_utc,
+           CAST(make_timestamp(e.dt * 1000000) AS DATE) AS date_utc,
+           strftime(make_timestamp(e.dt * 1000000), '%H:%M') AS heure_utc,
+           CAST(e.main.aqi AS SMALLINT) AS aqi,
+           {", ".join(f"e.components.{p} AS {p}" for p in POLLUTANTS)}
+    FROM entry_rows WHERE e.dt IS NOT NULL
+),
+clean AS (
+    SELECT {", ".join(CLEAN_COLUMNS)} FROM (
+        SELECT *, row_number() OVER (PARTITION BY abbr, timestamp_utc
+                                     ORDER BY src_path DESC, src_pos DESC) AS rn
+        FROM readings) WHERE rn = 1
+)"""
+
+SCAN_RAW_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT path, file_id, CAST(landed_at AS TIMESTAMP) AS landed_at, parsed,
+       CAST(CASE WHEN entries IS NOT NULL THEN len(entries) END AS INTEGER) AS n_entries,
+       meta.abbr AS abbr, meta.type AS type
+FROM files"""
+
+REJECT_UNUSABLE_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT path, CAST(NULL AS INTEGER) AS pos, file_reason AS reason FROM files WHERE file_reason IS NOT NULL
+UNION ALL
+SELECT src_path AS path, src_pos AS pos, 'no_dt' AS reason FROM entry_rows WHERE e.dt IS NULL"""
+
+FLATTEN_READINGS_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT * FROM readings"""
+
+BUILD_CLEAN_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT * FROM clean"""
+
+REVISION_AUDIT_SQL = f"""WITH {RAW_STEPS_SQL},
+versions AS (
+    SELECT abbr, timestamp_utc, {", ".join(VALUE_COLUMNS)}, count(*) AS n
+    FROM readings GROUP BY ALL
+)
+SELECT abbr, timestamp_utc, CAST(sum(n) AS BIGINT) AS n_entries, CAST(count(*) AS BIGINT) AS n_versions
+FROM versions GROUP BY abbr, timestamp_utc HAVING count(*) >= 2"""
+
+MINUTE_DUPLICATES_SQL = f"""WITH {RAW_STEPS_SQL},
+valid AS (
+    SELECT abbr, timestamp_utc,
+           min(timestamp_utc) OVER (PARTITION BY abbr, date_utc, heure_utc) AS kept_timestamp
+    FROM clean WHERE aqi IS NOT NULL
+)
+SELECT abbr, timestamp_utc, kept_timestamp FROM valid WHERE timestamp_utc <> kept_timestamp"""

@@ -175,3 +175,78 @@ def all_reports(star: Star, threshold: float = 3.0, limit: int = 10) -> dict[str
         "aqi_by_day_period": aqi_by_day_period(star),
         "pm_correlation": pm_correlation(star),
     }
+
+
+# Reference SQL (DuckDB dialect) over the stored tables. Rounded means use
+# integer arithmetic: half up of s / n to d decimals is (2 * s * 10^d + n) // (2 * n).
+TOTAL_READINGS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total FROM fait_qualite_air"
+
+READINGS_PER_CITY_SQL = """
+SELECT v.ville, v.abbr, CAST(count(*) AS BIGINT) AS nb_mesures
+FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+GROUP BY v.ville_id, v.ville, v.abbr ORDER BY v.ville, v.abbr"""
+
+DATE_COVERAGE_SQL = """
+SELECT min(d.date_utc) AS min_date, max(d.date_utc) AS max_date
+FROM fait_qualite_air f JOIN dim_date d USING (date_id)"""
+
+LATEST_READINGS_SQL = """
+SELECT ville, abbr, date_utc, heure_utc, aqi, pm2_5, pm10, no2, o3 FROM (
+    SELECT v.ville, v.abbr, d.date_utc, h.heure_utc, f.aqi, f.pm2_5, f.pm10, f.no2, f.o3,
+           row_number() OVER (PARTITION BY f.ville_id ORDER BY d.date_utc DESC, h.heure_utc DESC) AS rn
+    FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+    JOIN dim_date d USING (date_id) JOIN dim_heure h USING (heure_id))
+WHERE rn = 1 ORDER BY ville, abbr"""
+
+POLLUTANT_MEANS_SQL = """
+WITH sums AS (
+    SELECT f.ville_id, """ + ",\n           ".join(
+    f"sum(CAST(round({p} * 100) AS BIGINT)) AS s_{p}, count({p}) AS n_{p}" for p in POLLUTANTS) + """
+    FROM fait_qualite_air f GROUP BY f.ville_id
+)
+SELECT v.ville, v.abbr, """ + ",\n       ".join(
+    f"CASE WHEN n_{p} > 0 THEN CAST((2 * s_{p} + n_{p}) // (2 * n_{p}) AS DOUBLE) / 100 END AS avg_{p}"
+    for p in POLLUTANTS) + """
+FROM sums JOIN dim_ville v USING (ville_id) ORDER BY v.ville, v.abbr"""
+
+AQI_DISTRIBUTION_SQL = """
+SELECT v.ville, v.abbr, f.aqi, CAST(count(*) AS BIGINT) AS nb
+FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+GROUP BY v.ville_id, v.ville, v.abbr, f.aqi ORDER BY v.ville, f.aqi, v.abbr"""
+
+WORST_DAYS_SQL = """
+WITH daily AS (
+    SELECT v.ville, d.date_utc, CAST(sum(f.aqi) AS BIGINT) AS s, count(*) AS n
+    FROM fait_qualite_air f JOIN dim_ville v USING (ville_id) JOIN dim_date d USING (date_id)
+    GROUP BY v.ville, d.date_utc
+)
+SELECT ville, date_utc, CAST((20 * s + n) // (2 * n) AS DOUBLE) / 10 AS aqi_moyen
+FROM daily WHERE s >= 3 * n
+ORDER BY aqi_moyen DESC, ville, date_utc LIMIT 10"""
+
+AQI_BY_DAY_PERIOD_SQL = """
+WITH per AS (
+    SELECT h.periode_journee, CAST(sum(f.aqi) AS BIGINT) AS s, count(*) AS n
+    FROM fait_qualite_air f JOIN dim_heure h USING (heure_id) GROUP BY h.periode_journee
+)
+SELECT periode_journee, CAST(n AS BIGINT) AS nb, CAST((200 * s + n) // (2 * n) AS DOUBLE) / 100 AS aqi_moy
+FROM per ORDER BY aqi_moy DESC, periode_journee"""
+
+PM_CORRELATION_SQL = """
+WITH m AS (
+    SELECT v.ville, count(*) AS n, covar_pop(f.pm2_5, f.pm10) AS c,
+           stddev_pop(f.pm2_5) AS sx, stddev_pop(f.pm10) AS sy
+    FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+    WHERE f.pm2_5 IS NOT NULL AND f.pm10 IS NOT NULL GROUP BY v.ville
+)
+SELECT ville, CASE WHEN n > 1 AND sx > 0 AND sy > 0
+                   THEN round(greatest(-1.0, least(1.0, c / (sx * sy))), 3) END AS corr_pm
+FROM m ORDER BY ville"""
+
+LATEST_BY_MAX_IDS_SQL = """
+SELECT v.ville, v.abbr, d.date_utc, h.heure_utc, f.aqi, f.pm2_5, f.pm10, f.no2, f.o3
+FROM fait_qualite_air f JOIN dim_ville v USING (ville_id)
+JOIN dim_date d USING (date_id) JOIN dim_heure h USING (heure_id)
+WHERE (f.ville_id, f.date_id, f.heure_id) IN (
+    SELECT (ville_id, max(date_id), max(heure_id)) FROM fait_qualite_air GROUP BY ville_id)
+ORDER BY v.ville, v.abbr"""

@@ -55,3 +55,32 @@ def failed_requests(log: DataFrame) -> DataFrame:
                     "attempts",
                     F.col("last.status").alias("last_status"),
                     F.col("last.http_status").alias("last_http_status")))
+
+
+# Reference SQL (DuckDB dialect) over the request log ``fetch_attempts``.
+RUN_SUMMARY_SQL = """
+WITH requests AS (
+    SELECT run_id, file_name, max(run_kind) AS run_kind,
+           bool_or(status = 'skipped') AS skipped, bool_or(status = 'ok') AS ok
+    FROM fetch_attempts GROUP BY run_id, file_name
+)
+SELECT run_id, max(run_kind) AS run_kind, CAST(count(*) AS BIGINT) AS planned,
+       CAST(count(*) FILTER (WHERE NOT skipped AND ok) AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE NOT skipped AND NOT ok) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE skipped) AS BIGINT) AS skipped
+FROM requests GROUP BY run_id"""
+
+FAILED_REQUESTS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM fetch_attempts),
+requests AS (
+    SELECT run_id, file_name,
+           bool_or(status IN ('ok', 'skipped')) AS done,
+           CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+           arg_max({'status': status, 'http': http_status, 'abbr': abbr,
+                    'rs': range_start, 're': range_end}, attempt) AS last
+    FROM lines GROUP BY run_id, file_name
+)
+SELECT run_id, file_name, last.abbr AS abbr,
+       CAST(last.rs AS TIMESTAMP) AS range_start, CAST(last.re AS TIMESTAMP) AS range_end,
+       attempts, last.status AS last_status, last.http AS last_http_status
+FROM requests WHERE NOT done"""

@@ -1,7 +1,8 @@
 """CSV export of clean readings, and typed readback.
 
 A clean CSV has a header and the 17 clean columns in fixed order; a null is an
-empty field and an empty string is a quoted empty field. Timestamps are ISO
+empty field and an empty string is a quoted empty field. Surrounding spaces are
+kept: they are part of the delivered names. Timestamps are ISO
 text ending in ``Z``. An export is a folder of part files in global
 ``(abbr, timestamp_utc)`` order (part names sort in that order), so no single
 task has to write the whole table; ``single_file=True`` asks for one part.
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from brume.functions.timeparts import ISO_Z
 from brume.operators.joins import SmallSide
+from brume.operators.readings import RAW_STEPS_SQL
 from brume.schemas import CLEAN, CLEAN_COLUMNS
 
 CSV_OPTIONS = {
@@ -23,6 +25,8 @@ CSV_OPTIONS = {
     "timestampFormat": ISO_Z,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -36,8 +40,7 @@ def write_clean_csv(clean: DataFrame, path: str, single_file: bool = False) -> N
 
 def read_clean_csv_text(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The CSV's columns as text, selected by header name (plus any partition columns)."""
-    raw = (spark.read.option("header", "true").option("encoding", "UTF-8")
-           .option("escape", '"').option("inferSchema", "false").csv(path))
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path))
     return raw.select(*extra, *CLEAN_COLUMNS)
 
 
@@ -93,3 +96,12 @@ def export_by_city(clean: DataFrame, sites: DataFrame, out_dir: str,
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy("file_name").csv(out_dir))
     return rows.groupBy("file_name").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+
+
+# Reference SQL (DuckDB dialect); ``clean`` is the step of RAW_STEPS_SQL.
+CLEAN_CSV_ROUNDTRIP_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT * FROM clean"""
+
+EXPORT_BY_CITY_SQL = f"""WITH {RAW_STEPS_SQL}
+SELECT lower(ville) || '_qa.csv' AS file_name, * FROM clean
+WHERE ville IN (SELECT ville FROM aq_sites)"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from brume.jobs.clean import CleanBuild, build_clean as _build_clean
 from brume.jobs.load import load_warehouse as _load, rebuild_warehouse as _rebuild
+from brume.jobs.sync import sync_if_changed as _sync
 from brume.operators import dimensions as dims
 from brume.operators import facts as fx
 from brume.operators import readings as rd
@@ -24,6 +25,7 @@ from brume.operators.fingerprint import table_fingerprint as _fingerprint
 from brume.operators.joins import SmallSide
 from brume.operators.requests import failed_requests as _failed, run_summary as _run_summary
 from brume.operators.catalog import catalog_mismatch as _mismatch
+from brume.plans import requests as rq
 from brume.schemas import CLEAN, WAREHOUSE_TABLES
 from brume.session import scratch_dir
 from brume.sinks.csv import export_by_city as _export_by_city, read_clean_csv_text, typed_clean
@@ -310,3 +312,43 @@ def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _failed(TableFolder(spark, tables_dir).fetch_attempts())
 
 
+
+
+# Collection plans
+
+
+def location_select(spark: SparkSession, tables_dir: str, code: str | None = None) -> DataFrame:
+    return rq.location_select(TableFolder(spark, tables_dir).aq_sites(), code)
+
+
+def latest_landing(spark: SparkSession, tables_dir: str):
+    """The time of the latest landing: the collector's clock when the folder was captured."""
+    return TableFolder(spark, tables_dir).raw_files().agg(F.max("landed_at")).first()[0]
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str, as_of=None, n: int = 12,
+                  force: bool = False, code: str | None = None) -> DataFrame:
+    """Month requests per location; ``as_of`` defaults to the latest landing time."""
+    t = TableFolder(spark, tables_dir)
+    as_of = as_of or latest_landing(spark, tables_dir)
+    return rq.backfill_plan(t.aq_sites(), t.raw_files().select("path"), as_of, n, force, code)
+
+
+def hourly_plan(spark: SparkSession, tables_dir: str, hour=None) -> DataFrame:
+    """One-hour requests per location; ``hour`` defaults to the current hour."""
+    return rq.hourly_plan(TableFolder(spark, tables_dir).aq_sites(), hour or rq.now_utc())
+
+
+def snapshot_plan(spark: SparkSession, tables_dir: str, run_at=None) -> DataFrame:
+    """Current-conditions requests per location; ``run_at`` defaults to now."""
+    return rq.snapshot_plan(TableFolder(spark, tables_dir).aq_sites(), run_at or rq.now_utc())
+
+
+def sync_if_changed(spark: SparkSession, tables_dir: str, last_digest: str | None = None) -> DataFrame:
+    """Load a copy of the stored warehouse only when the clean digest differs from ``last_digest``."""
+    build = clean_build(spark, tables_dir, "sync_if_changed")
+    wh = restored_warehouse(spark, tables_dir, "sync_if_changed_wh")
+    result = _sync(spark, build.clean(), wh, build.out_dir, last_digest,
+                   state_path=f"{build.out_dir}/digest_state")
+    return spark.createDataFrame([(result.digest, result.changed, result.facts_inserted)],
+                                 "digest string, changed boolean, facts_inserted bigint")

@@ -79,3 +79,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/brume/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable on executors (once per Spark context).
+
+    Python work on executors (``mapInPandas``) imports this code; the package
+    is zipped on the driver and added with ``addPyFile``, as ``--py-files``
+    would. A package already installed on the executors works the same way.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    folder = os.path.dirname(os.path.abspath(package.__file__))
+    key = (sc.applicationId, folder)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(folder)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-py-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(folder):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(folder)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

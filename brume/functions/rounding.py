@@ -26,12 +26,13 @@ def _floor_div(a: Column, b: Column) -> Column:
 def mean_of_units(units_sum: Column, count: Column, unit_decimals: int, out_decimals: int) -> Column:
     """Mean of values given as long units of ``10**-unit_decimals``, rounded to ``out_decimals``.
 
-    Rounds half away from zero; null when ``count`` is 0. Requires
-    ``unit_decimals >= out_decimals``.
+    Rounds half away from zero; null when ``count`` is 0. The quotient is
+    ``units_sum * 10**(out - unit) / count`` in whole output units, computed
+    with long arithmetic only.
     """
-    shift = unit_decimals - out_decimals
-    denom = count.cast("long") * F.lit(10 ** shift)
-    magnitude = F.abs(units_sum) * 2 + denom
-    q = _floor_div(magnitude, denom * 2)
+    up = out_decimals - unit_decimals
+    numerator = F.abs(units_sum).cast("long") * F.lit(10 ** max(up, 0))
+    denom = count.cast("long") * F.lit(10 ** max(-up, 0))
+    q = _floor_div(numerator * 2 + denom, denom * 2)
     signed = F.when(units_sum < 0, -q).otherwise(q)
     return F.when(count > 0, signed.cast("double") / F.lit(float(10 ** out_decimals)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brume.functions import timeparts as tp
 from brume.schemas import CLEAN, CLEAN_COLUMNS, POLLUTANTS
+from brume.sources.landings import keep_current
 
 UNPARSABLE = "unparsable"
 NO_LIST = "no_list"
@@ -28,14 +29,20 @@ READING_COLUMNS = [*PROVENANCE, *CLEAN_COLUMNS]
 VALUE_COLUMNS = ["aqi", *POLLUTANTS]
 
 
-def scan_raw(current: DataFrame) -> DataFrame:
-    """Each current file with its parse outcome, entry count and declared location."""
-    return current.select(
+def scan_raw(parsed: DataFrame) -> DataFrame:
+    """Each current file with its parse outcome, entry count and declared location.
+
+    Takes parsed landings (current or not): the few columns are computed
+    before the shuffle that picks each path's current landing, so the entries
+    themselves never cross the network.
+    """
+    summary = parsed.select(
         "path", "file_id", "landed_at", "parsed",
         F.when(F.col("entries").isNotNull(), F.size("entries")).cast("int").alias("n_entries"),
         F.col("meta.abbr").alias("abbr"),
         F.col("meta.type").alias("type"),
     )
+    return keep_current(summary)
 
 
 def _file_reason() -> Column:

@@ -30,7 +30,7 @@ from brume.schemas import CLEAN, WAREHOUSE_TABLES
 from brume.session import scratch_dir
 from brume.sinks.csv import export_by_city as _export_by_city, read_clean_csv_text, typed_clean
 from brume.sinks.warehouse import VIEW, Warehouse
-from brume.sources.landings import current_parsed
+from brume.sources.landings import current_parsed, parse_landings
 from brume.sources.tables import TableFolder
 
 
@@ -64,7 +64,7 @@ def restored_warehouse(spark: SparkSession, tables_dir: str, name: str = "wareho
 
 
 def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rd.scan_raw(_current(spark, tables_dir))
+    return rd.scan_raw(parse_landings(TableFolder(spark, tables_dir).raw_files()))
 
 
 def reject_unusable(spark: SparkSession, tables_dir: str) -> DataFrame:

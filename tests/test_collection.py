@@ -130,9 +130,11 @@ def test_stream_equals_batch_clean_across_batches_and_restart(spark, work):
             ("raw/TSTA/TSTA_history_20250101_20250131.json", body([entry(1736000000, aqi=3)]),
              datetime(2026, 8, 1, 9), 3),
             (path, body([entry(T0, aqi=5)]), datetime(2026, 8, 2, 7), 4),
-            ("raw/TSTA/bad.json", "{", datetime(2026, 8, 2, 8), 5)]
+            ("raw/TSTA/bad.json", "{", datetime(2026, 8, 2, 8), 5),
+            # the only file of January 2025, landed again truncated: that month must empty out
+            ("raw/TSTA/TSTA_history_20250101_20250131.json", "{", datetime(2026, 8, 3, 9), 6)]
     folder = f"{work}/landing"
-    _split(spark, rows, folder, [[0], [1, 2], [3], [4]])
+    _split(spark, rows, folder, [[0], [1, 2], [3], [4], [5]])
     state = cs.CleanState(spark, f"{work}/state")
     for _ in range(2):
         cs.start_clean_stream(cs.landing_stream(spark, folder, files_per_batch=1), state,
@@ -143,7 +145,7 @@ def test_stream_equals_batch_clean_across_batches_and_restart(spark, work):
     counts = {r["abbr"]: r["n_readings"] for r in state.counts_per_city().collect()}
     assert counts == {"TSTA": batch.count()}
     assert {r["reason"] for r in state.rejects().collect()} == {"unparsable"}
-    assert batch.select(*key).distinct().count() == 3
+    assert batch.select(*key).distinct().count() == 2
 
 
 def test_request_stream_matches_batch_summary(spark, work):

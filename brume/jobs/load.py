@@ -92,3 +92,39 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
     inserted = wh.table("fait_qualite_air").count()
     wh.register_views()
     return LoadReport(attempted, inserted, n_rejected, ville.rows, date.rows, heure.rows)
+
+
+class StrictLoadConflict(RuntimeError):
+    """A strict load found stored or repeated fact keys and wrote nothing."""
+
+    def __init__(self, conflicts: DataFrame, n: int):
+        super().__init__(f"{n} fact keys are already stored or repeated in the batch")
+        self.conflicts = conflicts
+        self.n = n
+
+
+def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) -> DataFrame:
+    """Minute keys of the valid clean rows that are stored already or repeated in the batch."""
+    ville, date, heure = SmallSide(wh.table("dim_ville")), SmallSide(wh.table("dim_date")), \
+        SmallSide(wh.table("dim_heure"))
+    keyed = (fx.valid_rows(clean).select(*fx.MINUTE)
+             .join(ville.side("abbr", "ville_id"), "abbr", "left")
+             .join(date.side("date_utc", "date_id"), "date_utc", "left")
+             .join(heure.side("heure_utc", "heure_id"), "heure_utc", "left"))
+    return fx.strict_conflicts(keyed, wh.table("fait_qualite_air"))
+
+
+def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:
+    """The load without conflict handling: any stored or repeated key fails it before any write.
+
+    The conflicts are materialised first; when there are none the load proceeds
+    as :func:`load_warehouse` (which then has nothing to skip).
+    """
+    wh.ensure_schema()
+    path = f"{scratch}/conflicts"
+    strict_conflicts_of(spark, clean, wh).write.mode("overwrite").parquet(path)
+    conflicts = spark.read.parquet(path)
+    n = conflicts.count()
+    if n:
+        raise StrictLoadConflict(conflicts, n)
+    return load_warehouse(spark, clean, wh, f"{scratch}/load")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brume.jobs.clean import CleanBuild, build_clean as _build_clean
+from brume.jobs.load import StrictLoadConflict, load_strict as _load_strict
 from brume.jobs.load import load_warehouse as _load, rebuild_warehouse as _rebuild
 from brume.jobs.sync import sync_if_changed as _sync
 from brume.operators import dimensions as dims
@@ -184,16 +185,14 @@ def append_new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conflicts of a strict load; the load writes nothing when any exist."""
-    clean = clean_build(spark, tables_dir, "append_strict").clean()
-    t = TableFolder(spark, tables_dir)
-    ville, date, heure = SmallSide(t.read("dim_ville")), SmallSide(t.read("dim_date")), \
-        SmallSide(t.read("dim_heure"))
-    keyed = (fx.valid_rows(clean).select(*fx.MINUTE)
-             .join(ville.side("abbr", "ville_id"), "abbr", "left")
-             .join(date.side("date_utc", "date_id"), "date_utc", "left")
-             .join(heure.side("heure_utc", "heure_id"), "heure_utc", "left"))
-    return fx.strict_conflicts(keyed, t.read("fait_qualite_air"))
+    """A strict load into a copy of the stored warehouse; returns its conflicts (nothing is written then)."""
+    build = clean_build(spark, tables_dir, "append_strict")
+    wh = restored_warehouse(spark, tables_dir, "append_strict_wh")
+    try:
+        _load_strict(spark, build.clean(), wh, f"{build.out_dir}/strict")
+    except StrictLoadConflict as conflict:
+        return conflict.conflicts
+    return spark.read.parquet(f"{build.out_dir}/strict/conflicts")
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

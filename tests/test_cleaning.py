@@ -209,3 +209,19 @@ def test_fingerprint_ignores_order_and_sees_changes(spark):
                                                 .otherwise(F.col("no")))).first()
     assert a == b and a["n_rows"] == 30
     assert len({a["digest"], changed["digest"], nulled["digest"]}) == 3
+
+
+def test_strict_load_fails_before_writing_on_repeated_keys(spark, work):
+    from brume.jobs.load import StrictLoadConflict, load_strict
+
+    rows = [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 3600)]), LATER, 1)]
+    clean = clean_of(spark, rows)
+    wh = Warehouse(spark, f"{work}/wh")
+    assert load_strict(spark, clean, wh, f"{work}/s1").inserted == 2
+    try:
+        load_strict(spark, clean, wh, f"{work}/s2")
+        raise AssertionError("a repeated batch must fail")
+    except StrictLoadConflict as conflict:
+        assert conflict.n == 2
+        assert {r["in_store"] for r in conflict.conflicts.collect()} == {True}
+    assert wh.table("fait_qualite_air").count() == 2

@@ -20,3 +20,15 @@ def test_query_matches_reference_sql(spark, name, scale):
     want = support.rows_of_duck(support.duck(folder), ORACLE_SQL[name])
     problems = support.compare(got, want, tol=TOLERANCE.get(name, 1e-9))
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_readings_per_city_within_five_percent(spark, scale):
+    from brume.operators.readings import FLATTEN_READINGS_SQL
+
+    folder = support.data_dir(scale)
+    got = {r["abbr"]: r["n_times"] for r in runs.approx_readings_per_city(spark, folder).collect()}
+    exact = dict(support.duck(folder).sql(
+        f"SELECT abbr, count(DISTINCT timestamp_utc) FROM ({FLATTEN_READINGS_SQL}) GROUP BY abbr").fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[a] - exact[a]) <= 0.05 * exact[a] for a in exact)

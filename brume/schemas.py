@@ -1,7 +1,7 @@
 """Fixed schemas: the raw envelope, the clean table and the star schema.
 
-Column names stay in French because they are the data contract shared with
-the stored warehouse (ville = city, abbr = city code, pays = country,
+Column names stay in French because they are the column names of the stored
+warehouse (ville = city, abbr = city code, pays = country,
 heure = time of day, fait = fact).
 """
 

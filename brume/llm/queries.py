@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brume.llm import packing, quality_rules, sharding, token_counts
+from brume.llm import ngram_join, packing, quality_rules, sharding, token_counts
 from brume.sources.tables import TableFolder
 
 
@@ -43,3 +43,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard among 40 (4 regions of 2 racks of 5), and among 41."""
     tree = sharding.even_tree(4, 2, 5)
     return sharding.assign_shards(documents(spark, tables_dir), tree, sharding.with_new_region(tree))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of documents that share at least 85 % of their four-word runs."""
+    return ngram_join.link_documents(documents(spark, tables_dir), ngram_join.Similarity(words=4, percent=85))

@@ -9,8 +9,9 @@ after the shared ones) and the suffix filter (n-grams per hash range), and is
 verified once on its whole texts.
 
 What counts is which documents are connected. Members that share a prefix
-n-gram are first compared with the smallest of them. Then only pairs that are
-still unconnected are joined. A group of many near copies thus costs about one
+n-gram are first compared with one of them, in which the fewest n-grams are
+rarer: of near copies, that is the one with the fewest edits of its own. Then
+only pairs that are still unconnected are joined. A group of many near copies thus costs about one
 comparison a member, and no link between groups is lost.
 """
 
@@ -144,8 +145,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, like: Simi
 def _unconnected_pairs(shared: DataFrame, component: DataFrame, like: Similarity) -> DataFrame:
     """Pairs that share a prefix n-gram, lie in different components and can still be similar enough.
 
-    Most members of an n-gram are usually connected to its smallest one. The
+    Most members of an n-gram are usually connected to its first one. The
     others are joined with all members; those are never joined with each other.
+    Before the first n-gram that two sets share they have nothing in common, so
+    on that row enough n-grams must be left in both.
     """
     of = lambda node, name: component.select(F.col("node").alias(node), F.col("component").alias(name))
     rows = shared.join(of("node", "own"), "node", "left").join(of("first", "main"), "first", "left").select(
@@ -156,7 +159,7 @@ def _unconnected_pairs(shared: DataFrame, component: DataFrame, like: Similarity
     return a.join(b, "gram").where(
         (F.col("own_a") != F.col("own")) & ((F.col("own") == F.col("main")) | (F.col("node_a") < F.col("node")))
         & (100 * F.least("n_a", "n") >= like.percent * F.greatest("n_a", "n"))
-        & (F.least("place_a", "place") + left >= like.overlap(F.col("n_a"), F.col("n")))
+        & (left >= like.overlap(F.col("n_a"), F.col("n")))
     ).select(F.greatest("node_a", "node").alias("b"), F.least("node_a", "node").alias("a")).distinct()
 
 
@@ -184,7 +187,8 @@ def link_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
         "node", first["doc_id"], first["text_key"], "n", "prefix", "ranges"))
 
     grams = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram"))
-    several = grams.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").drop("last")
+    several = grams.groupBy("gram").agg(F.min_by("node", "place").alias("first"), F.min("node").alias("least"), F.max("node").alias("most"))
+    several = several.where("least != most").select("gram", "first")
     shared = staging.keep(grams.join(several, "gram"))
     stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     profiles = classes.dropDuplicates(["node"])

@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brume.llm import ngram_join, packing, quality_rules, sharding, token_counts
+from brume.llm import fingerprints, ngram_join, packing, quality_rules, secret_scans, sharding, token_counts
 from brume.sources.tables import TableFolder
 
 
@@ -48,3 +49,17 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of documents that share at least 85 % of their four-word runs."""
     return ngram_join.link_documents(documents(spark, tables_dir), ngram_join.Similarity(words=4, percent=85))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document; the digest covers those of known forms."""
+    found = secret_scans.find_secrets(documents(spark, tables_dir))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin([secret_scans.KINDS.index(k) for k in kinds]))
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(secret_scans.span_list(of("assign", "access", "hex")), 256).alias("base_sha256"),
+                        secret_scans.span_list(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy and with the next document."""
+    return fingerprints.fingerprint_documents(documents(spark, tables_dir))

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brume.llm import fingerprints, ngram_join, packing, quality_rules, secret_scans, sharding, token_counts
+from brume.llm import (fingerprints, license_scans, ngram_join, packing, quality_rules, secret_scans, sharding,
+                       source_mixing, token_counts, url_filters)
 from brume.sources.tables import TableFolder
 
 
@@ -63,3 +64,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited copy and with the next document."""
     return fingerprints.fingerprint_documents(documents(spark, tables_dir))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence statements and notices in all documents."""
+    return license_scans.scan_licenses(documents(spark, tables_dir))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, rule and verdict."""
+    return url_filters.judge_pages(TableFolder(spark, tables_dir).read("pages"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's sampling probability for a smoother mixture, and whether the sample has it."""
+    return source_mixing.mix_sources(documents(spark, tables_dir))

@@ -159,3 +159,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     masked = F.aggregate("spans", start, add, lambda state: F.concat(state["text"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
     return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).drop("spans")
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` set to the length of ``text`` in characters; null stays null for a null text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

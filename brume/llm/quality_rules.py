@@ -113,8 +113,13 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs`` whose text passes a policy, with their own columns."""
-    return quality_ledger(docs.select(F.struct("*").alias("_row"), "text")).where(~failed(policy)).select("_row.*")
+    """The rows of ``docs`` whose text passes a policy, with their own columns.
+
+    Spark moves a filter below the columns that it tests, which would repeat
+    every measurement per rule. It doesn't move one that tests a row id too.
+    """
+    ledger = quality_ledger(docs.select(F.struct("*").alias("_row"), "text"))
+    return ledger.select("_row", "failed_rules", F.monotonically_increasing_id().alias("_at")).where(~failed(policy) & (F.col("_at") >= 0)).select("_row.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

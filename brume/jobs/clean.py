@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brume.operators.readings import READING_COLUMNS, classify_entries, dedup_last_wins
 from brume.schemas import CLEAN_COLUMNS
@@ -23,6 +24,7 @@ from brume.sources.landings import current_parsed
 class CleanBuild:
     spark: SparkSession
     out_dir: str
+    entries_schema: StructType
 
     @property
     def entries_path(self) -> str:
@@ -37,7 +39,7 @@ class CleanBuild:
         return f"{self.out_dir}/clean_csv"
 
     def _entries(self, outcome: str) -> DataFrame:
-        return self.spark.read.parquet(self.entries_path).where(F.col("outcome") == outcome)
+        return self.spark.read.schema(self.entries_schema).parquet(self.entries_path).where(F.col("outcome") == outcome)
 
     def readings(self) -> DataFrame:
         """Usable entries before deduplication, with source path and position."""
@@ -55,9 +57,9 @@ class CleanBuild:
 def build_clean(spark: SparkSession, landings: DataFrame, out_dir: str,
                 export_csv: bool = True, single_csv: bool = False) -> CleanBuild:
     """Write the classified entries, the clean table and (optionally) its CSV export."""
-    build = CleanBuild(spark, out_dir)
     classified = classify_entries(current_parsed(landings)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("reading")).otherwise(F.lit("rejected")))
+    build = CleanBuild(spark, out_dir, classified.schema)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(build.entries_path)
     clean = dedup_last_wins(build.readings())
     clean.sortWithinPartitions("abbr", "timestamp_utc").write.mode("overwrite").parquet(build.clean_path)

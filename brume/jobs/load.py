@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brume.operators import dimensions as dims
 from brume.operators import facts as fx
-from brume.operators.joins import SmallSide
 from brume.sinks.warehouse import Warehouse
 
 
@@ -60,8 +59,7 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
     new_times = _append_if_any(wh, "dim_heure", dims.extend_dim_time(clean, wh.table("dim_heure")),
                                f"{scratch}/new_dim_heure")
 
-    ville, date, heure = SmallSide(wh.table("dim_ville")), SmallSide(wh.table("dim_date")), \
-        SmallSide(wh.table("dim_heure"))
+    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
     resolved = fx.resolve_fact_keys(valid, ville, date, heure)
     stored = wh.table("fait_qualite_air")
     fresh = fx.new_facts(resolved, stored)
@@ -85,13 +83,12 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
     wh.replace("dim_ville", dims.build_dim_city(clean))
     wh.replace("dim_date", dims.build_dim_date(clean))
     wh.replace("dim_heure", dims.build_dim_time(clean))
-    ville, date, heure = SmallSide(wh.table("dim_ville")), SmallSide(wh.table("dim_date")), \
-        SmallSide(wh.table("dim_heure"))
+    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
     firsts = fx.first_per_minute(fx.resolve_fact_keys(valid, ville, date, heure))
     wh.replace("fait_qualite_air", fx.as_fact_rows(fx.with_fact_ids(firsts, 0)))
     inserted = wh.table("fait_qualite_air").count()
     wh.register_views()
-    return LoadReport(attempted, inserted, n_rejected, ville.rows, date.rows, heure.rows)
+    return LoadReport(attempted, inserted, n_rejected, ville.count(), date.count(), heure.count())
 
 
 class StrictLoadConflict(RuntimeError):
@@ -105,12 +102,11 @@ class StrictLoadConflict(RuntimeError):
 
 def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) -> DataFrame:
     """Minute keys of the valid clean rows that are stored already or repeated in the batch."""
-    ville, date, heure = SmallSide(wh.table("dim_ville")), SmallSide(wh.table("dim_date")), \
-        SmallSide(wh.table("dim_heure"))
+    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
     keyed = (fx.valid_rows(clean).select(*fx.MINUTE)
-             .join(ville.side("abbr", "ville_id"), "abbr", "left")
-             .join(date.side("date_utc", "date_id"), "date_utc", "left")
-             .join(heure.side("heure_utc", "heure_id"), "heure_utc", "left"))
+             .join(ville.select("abbr", "ville_id"), "abbr", "left")
+             .join(date.select("date_utc", "date_id"), "date_utc", "left")
+             .join(heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
     return fx.strict_conflicts(keyed, wh.table("fait_qualite_air"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brume.operators.joins import SmallSide
 from brume.operators.readings import RAW_STEPS_SQL
 
 
@@ -18,10 +17,10 @@ def catalog_mismatch(clean: DataFrame, sites: DataFrame) -> DataFrame:
     configured.
     """
     per_name = clean.groupBy("ville", "abbr").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    catalog = SmallSide(sites.select("abbr", F.col("ville").alias("catalog_ville")))
-    names = catalog.side("catalog_ville").withColumnRenamed("catalog_ville", "ville")
+    catalog = sites.select("abbr", F.col("ville").alias("catalog_ville"))
+    names = catalog.select("catalog_ville").withColumnRenamed("catalog_ville", "ville")
     mismatched = per_name.join(names, "ville", "left_anti")
-    return mismatched.join(catalog.side(), "abbr", "left").select("ville", "abbr", "n_rows", "catalog_ville")
+    return mismatched.join(catalog, "abbr", "left").select("ville", "abbr", "n_rows", "catalog_ville")
 
 
 # Reference SQL (DuckDB dialect); ``clean`` is the step of the same name in RAW_STEPS_SQL.

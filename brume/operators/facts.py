@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brume.operators.joins import SmallSide
 from brume.operators.dimensions import CITY_ROWS_SQL, NEW_DIMENSION_ROWS_SQL
 from brume.operators.readings import RAW_STEPS_SQL
 from brume.schemas import FAIT, POLLUTANTS
@@ -35,17 +34,17 @@ def _require(id_col: str, what: str) -> Column:
                   F.raise_error(F.lit(f"no {what} id for a clean row"))).otherwise(F.col(id_col))
 
 
-def resolve_fact_keys(rows: DataFrame, dim_ville: SmallSide, dim_date: SmallSide,
-                      dim_heure: SmallSide) -> DataFrame:
+def resolve_fact_keys(rows: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
+                      dim_heure: DataFrame) -> DataFrame:
     """Add ``ville_id``, ``date_id`` and ``heure_id`` by natural key.
 
     A row whose key has no id raises an error when the result is computed, so
     a write of the result fails as a whole and commits nothing.
     """
     joined = (rows
-              .join(dim_ville.side("abbr", "ville_id"), "abbr", "left")
-              .join(dim_date.side("date_utc", "date_id"), "date_utc", "left")
-              .join(dim_heure.side("heure_utc", "heure_id"), "heure_utc", "left"))
+              .join(dim_ville.select("abbr", "ville_id"), "abbr", "left")
+              .join(dim_date.select("date_utc", "date_id"), "date_utc", "left")
+              .join(dim_heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
     return joined.select(
         *rows.columns,
         _require("ville_id", "city").alias("ville_id"),
@@ -102,28 +101,28 @@ def strict_conflicts(resolved_or_keys: DataFrame, facts: DataFrame) -> DataFrame
     return flagged.where(F.col("in_store") | (F.col("batch_rows") >= 2))
 
 
-def full_view(facts: DataFrame, dim_ville: SmallSide, dim_date: SmallSide,
-              dim_heure: SmallSide) -> DataFrame:
+def full_view(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
+              dim_heure: DataFrame) -> DataFrame:
     """Every fact with its city, date and time-of-day attributes (the wide view)."""
     joined = (facts
-              .join(dim_ville.side("ville_id", "ville", "abbr", "pays", "latitude", "longitude"),
+              .join(dim_ville.select("ville_id", "ville", "abbr", "pays", "latitude", "longitude"),
                     "ville_id")
-              .join(dim_date.side("date_id", "date_utc", "jour", "mois", "trimestre", "annee",
+              .join(dim_date.select("date_id", "date_utc", "jour", "mois", "trimestre", "annee",
                                   "nom_jour", "nom_mois"), "date_id")
-              .join(dim_heure.side("heure_id", "heure_utc", "heure", "periode_journee"), "heure_id"))
+              .join(dim_heure.select("heure_id", "heure_utc", "heure", "periode_journee"), "heure_id"))
     return joined.select(
         "fait_id", "ville", "abbr", "pays", "latitude", "longitude",
         "date_utc", "jour", "mois", "trimestre", "annee", "nom_jour", "nom_mois",
         "heure_utc", "heure", "periode_journee", *MEASURES)
 
 
-def facts_by_minute(facts: DataFrame, dim_ville: SmallSide, dim_date: SmallSide,
-                    dim_heure: SmallSide) -> DataFrame:
+def facts_by_minute(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
+                    dim_heure: DataFrame) -> DataFrame:
     """Stored facts through their dimensions: natural minute key and measures."""
     joined = (facts
-              .join(dim_ville.side("ville_id", "abbr"), "ville_id")
-              .join(dim_date.side("date_id", "date_utc"), "date_id")
-              .join(dim_heure.side("heure_id", "heure_utc"), "heure_id"))
+              .join(dim_ville.select("ville_id", "abbr"), "ville_id")
+              .join(dim_date.select("date_id", "date_utc"), "date_id")
+              .join(dim_heure.select("heure_id", "heure_utc"), "heure_id"))
     return joined.select(*MINUTE, *MEASURES)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brume.functions.rounding import mean_of_units, to_units
-from brume.operators.joins import SmallSide
 from brume.schemas import POLLUTANTS
 
 
@@ -24,14 +23,14 @@ class Star:
     """The four warehouse tables; dimensions are size-checked once."""
 
     facts: DataFrame
-    dim_ville: SmallSide
-    dim_date: SmallSide
-    dim_heure: SmallSide
+    dim_ville: DataFrame
+    dim_date: DataFrame
+    dim_heure: DataFrame
 
     @classmethod
     def of(cls, facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
            dim_heure: DataFrame) -> "Star":
-        return cls(facts, SmallSide(dim_ville), SmallSide(dim_date), SmallSide(dim_heure))
+        return cls(facts, dim_ville, dim_date, dim_heure)
 
 
 def total_readings(star: Star) -> DataFrame:
@@ -40,14 +39,14 @@ def total_readings(star: Star) -> DataFrame:
 
 def readings_per_city(star: Star) -> DataFrame:
     per_id = star.facts.groupBy("ville_id").agg(F.count(F.lit(1)).alias("nb_mesures"))
-    return (per_id.join(star.dim_ville.side("ville_id", "ville", "abbr"), "ville_id")
+    return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr", F.col("nb_mesures").cast("long").alias("nb_mesures"))
             .orderBy("ville", "abbr"))
 
 
 def date_coverage(star: Star) -> DataFrame:
     dates = star.facts.select("date_id").distinct()
-    return (dates.join(star.dim_date.side("date_id", "date_utc"), "date_id")
+    return (dates.join(star.dim_date.select("date_id", "date_utc"), "date_id")
             .agg(F.min("date_utc").alias("min_date"), F.max("date_utc").alias("max_date")))
 
 
@@ -57,12 +56,12 @@ LATEST = ["aqi", "pm2_5", "pm10", "no2", "o3"]
 def latest_readings(star: Star) -> DataFrame:
     """Each city's fact with the greatest (date, HH:mm), compared by value, never by id."""
     timed = (star.facts.select("ville_id", "date_id", "heure_id", *LATEST)
-             .join(star.dim_date.side("date_id", "date_utc"), "date_id")
-             .join(star.dim_heure.side("heure_id", "heure_utc"), "heure_id"))
+             .join(star.dim_date.select("date_id", "date_utc"), "date_id")
+             .join(star.dim_heure.select("heure_id", "heure_utc"), "heure_id"))
     when = F.struct("date_utc", "heure_utc")
     newest = (timed.groupBy("ville_id")
               .agg(F.max_by(F.struct("date_utc", "heure_utc", *LATEST), when).alias("r")))
-    return (newest.join(star.dim_ville.side("ville_id", "ville", "abbr"), "ville_id")
+    return (newest.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr", *[F.col(f"r.{c}").alias(c) for c in ["date_utc", "heure_utc", *LATEST]])
             .orderBy("ville", "abbr"))
 
@@ -74,7 +73,7 @@ def pollutant_means(star: Star) -> DataFrame:
         aggs.append(F.sum(to_units(F.col(p), 2)).alias(f"s_{p}"))
         aggs.append(F.count(F.col(p)).alias(f"n_{p}"))
     per_id = star.facts.groupBy("ville_id").agg(*aggs)
-    return (per_id.join(star.dim_ville.side("ville_id", "ville", "abbr"), "ville_id")
+    return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr",
                     *[mean_of_units(F.col(f"s_{p}"), F.col(f"n_{p}"), 2, 2).alias(f"avg_{p}")
                       for p in POLLUTANTS])
@@ -83,18 +82,18 @@ def pollutant_means(star: Star) -> DataFrame:
 
 def aqi_distribution(star: Star) -> DataFrame:
     per_id = star.facts.groupBy("ville_id", "aqi").agg(F.count(F.lit(1)).alias("nb"))
-    return (per_id.join(star.dim_ville.side("ville_id", "ville", "abbr"), "ville_id")
+    return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr", F.col("aqi").cast("smallint").alias("aqi"),
                     F.col("nb").cast("long").alias("nb"))
             .orderBy("ville", "aqi", "abbr"))
 
 
-def daily_city_aqi(facts: DataFrame, dim_ville: SmallSide, dim_date: SmallSide) -> DataFrame:
+def daily_city_aqi(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sum and count of AQI per city name and date (cities sharing a name merge)."""
     per_ids = (facts.groupBy("ville_id", "date_id")
                .agg(F.sum("aqi").cast("long").alias("s"), F.count(F.lit(1)).alias("n")))
-    return (per_ids.join(dim_ville.side("ville_id", "ville"), "ville_id")
-            .join(dim_date.side("date_id", "date_utc"), "date_id")
+    return (per_ids.join(dim_ville.select("ville_id", "ville"), "ville_id")
+            .join(dim_date.select("date_id", "date_utc"), "date_id")
             .groupBy("ville", "date_utc")
             .agg(F.sum("s").cast("long").alias("s"), F.sum("n").cast("long").alias("n")))
 
@@ -119,7 +118,7 @@ def worst_days(star: Star, threshold: float = 3.0, limit: int = 10) -> DataFrame
 def aqi_by_day_period(star: Star) -> DataFrame:
     per_id = (star.facts.groupBy("heure_id")
               .agg(F.sum("aqi").cast("long").alias("s"), F.count(F.lit(1)).alias("n")))
-    per_period = (per_id.join(star.dim_heure.side("heure_id", "periode_journee"), "heure_id")
+    per_period = (per_id.join(star.dim_heure.select("heure_id", "periode_journee"), "heure_id")
                   .groupBy("periode_journee")
                   .agg(F.sum("s").cast("long").alias("s"), F.sum("n").cast("long").alias("n")))
     return (per_period.select("periode_journee", F.col("n").alias("nb"),
@@ -136,17 +135,18 @@ def pm_correlation(star: Star) -> DataFrame:
     """
     pairs = (star.facts.where(F.col("pm2_5").isNotNull() & F.col("pm10").isNotNull())
              .select("ville_id", "pm2_5", "pm10")
-             .join(star.dim_ville.side("ville_id", "ville"), "ville_id"))
+             .join(star.dim_ville.select("ville_id", "ville"), "ville_id"))
     moments = pairs.groupBy("ville").agg(
-        F.count(F.lit(1)).alias("n"),
         F.covar_pop("pm2_5", "pm10").alias("cov"),
         F.stddev_pop("pm2_5").alias("sx"),
         F.stddev_pop("pm10").alias("sy"),
+        # Merged deviations of a constant series can leave a tiny remainder.
+        ((F.min("pm2_5") < F.max("pm2_5")) & (F.min("pm10") < F.max("pm10"))).alias("vary"),
     )
     corr = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
     return moments.select(
         "ville",
-        F.when((F.col("n") > 1) & (F.col("sx") > 0) & (F.col("sy") > 0),
+        F.when(F.col("vary"),
                F.round(F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)), 3)).alias("corr_pm"),
     ).orderBy("ville")
 
@@ -156,9 +156,9 @@ def latest_by_max_ids(star: Star) -> DataFrame:
     maxima = star.facts.groupBy("ville_id").agg(F.max("date_id").alias("date_id"),
                                                 F.max("heure_id").alias("heure_id"))
     hits = star.facts.join(maxima, ["ville_id", "date_id", "heure_id"], "left_semi")
-    return (hits.join(star.dim_ville.side("ville_id", "ville", "abbr"), "ville_id")
-            .join(star.dim_date.side("date_id", "date_utc"), "date_id")
-            .join(star.dim_heure.side("heure_id", "heure_utc"), "heure_id")
+    return (hits.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
+            .join(star.dim_date.select("date_id", "date_utc"), "date_id")
+            .join(star.dim_heure.select("heure_id", "heure_utc"), "heure_id")
             .select("ville", "abbr", "date_utc", "heure_utc", *LATEST)
             .orderBy("ville", "abbr"))
 

@@ -23,7 +23,6 @@ from brume.operators import facts as fx
 from brume.operators import readings as rd
 from brume.operators import reports as rp
 from brume.operators.fingerprint import table_fingerprint as _fingerprint
-from brume.operators.joins import SmallSide
 from brume.operators.requests import failed_requests as _failed, run_summary as _run_summary
 from brume.operators.catalog import catalog_mismatch as _mismatch
 from brume.plans import requests as rq
@@ -161,7 +160,7 @@ def _extended_dims(spark: SparkSession, tables_dir: str, clean: DataFrame, scrat
         stored = t.read(name)
         path = f"{scratch}/{name}"
         stored.unionByName(extend(clean, stored)).write.mode("overwrite").parquet(path)
-        sides.append(SmallSide(spark.read.parquet(path)))
+        sides.append(spark.read.parquet(path))
     return sides
 
 
@@ -330,7 +329,8 @@ def backfill_plan(spark: SparkSession, tables_dir: str, as_of=None, n: int = 12,
     """Month requests per location; ``as_of`` defaults to the latest landing time."""
     t = TableFolder(spark, tables_dir)
     as_of = as_of or latest_landing(spark, tables_dir)
-    return rq.backfill_plan(t.aq_sites(), t.raw_files().select("path"), as_of, n, force, code)
+    plan = rq.backfill_plan(t.aq_sites(), t.raw_files().select("path"), as_of, n, force, code)
+    return plan.drop("latitude", "longitude")
 
 
 def hourly_plan(spark: SparkSession, tables_dir: str, hour=None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brume.functions.timeparts import ISO_Z
-from brume.operators.joins import SmallSide
 from brume.operators.readings import RAW_STEPS_SQL
 from brume.schemas import CLEAN, CLEAN_COLUMNS
 
@@ -86,8 +85,8 @@ def export_by_city(clean: DataFrame, sites: DataFrame, out_dir: str,
     (file name, code, time) spreads a large city over several ordered parts.
     Returns the manifest: file name and rows written.
     """
-    names = SmallSide(sites.select("ville").distinct())
-    rows = (clean.join(names.side(), "ville", "left_semi")
+    names = sites.select("ville").distinct()
+    rows = (clean.join(names, "ville", "left_semi")
             .withColumn("file_name", F.concat(F.lower(F.col("ville")), F.lit("_qa.csv"))))
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     ordered = (rows.select("file_name", *CLEAN_COLUMNS)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from brume.operators.facts import full_view
-from brume.operators.joins import SmallSide
 from brume.operators.reports import Star
 from brume.schemas import WAREHOUSE_TABLES
 
@@ -83,7 +82,3 @@ class Warehouse:
         """Replace the four tables with copies of stored ones (e.g. a snapshot folder)."""
         for name in WAREHOUSE_TABLES:
             self.replace(name, tables[name])
-
-
-def dimension_sides(wh: Warehouse) -> tuple[SmallSide, SmallSide, SmallSide]:
-    return SmallSide(wh.table("dim_ville")), SmallSide(wh.table("dim_date")), SmallSide(wh.table("dim_heure"))

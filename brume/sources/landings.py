@@ -48,7 +48,9 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("body"), ENVELOPE, _JSON_OPTIONS)
     with_env = landings.select("file_id", "path", "landed_at", "body", env.alias("env"))
-    parsed = (F.col("env").isNotNull()
+    # In brackets, two objects or an object with text behind it are no list of one.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    parsed = (F.col("env").isNotNull() & F.coalesce(alone, F.lit(False))
               & (F.col(f"env.{CORRUPT}").isNull() | F.json_object_keys(F.col("body")).isNotNull()))
     return with_env.select(
         "file_id", "path", "landed_at",

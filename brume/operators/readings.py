@@ -67,30 +67,25 @@ def _reading(entry: str, meta: str) -> list[Column]:
     ]
 
 
-def classify_entries(current: DataFrame) -> DataFrame:
-    """Every current file and entry with its outcome.
+def classify_entries(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every current file and entry with its outcome, in one pass.
 
     Unusable files give one row with a null ``src_pos`` and a reason; usable
     files give one row per list entry, with reason ``no_dt`` when the entry has
     no time and a null reason otherwise. Reading columns are filled for usable
-    entries.
+    entries. Columns of ``current`` named in ``keep`` follow.
     """
-    files = current.select("path", "entries", "meta", _file_reason().alias("file_reason"))
-    whole = files.where(F.col("file_reason").isNotNull()).select(
-        F.col("path").alias("src_path"),
-        F.lit(None).cast("int").alias("src_pos"),
-        F.col("file_reason").alias("reason"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN.fields],
-    )
-    exploded = (files.where(F.col("file_reason").isNull())
-                .select("path", "meta", F.posexplode("entries").alias("pos", "e")))
-    entries = exploded.select(
+    files = current.select("path", *keep, "entries", "meta", _file_reason().alias("file_reason"))
+    usable = F.col("file_reason").isNull()
+    each = files.select("path", *keep, "file_reason", F.when(usable, F.col("meta")).alias("meta"),
+                        F.posexplode_outer(F.when(usable, F.col("entries"))).alias("pos", "e"))
+    return each.select(
         F.col("path").alias("src_path"),
         F.col("pos").cast("int").alias("src_pos"),
-        F.when(F.col("e").isNull() | F.col("e.dt").isNull(), F.lit(NO_DT)).alias("reason"),
+        F.coalesce(F.col("file_reason"), F.when(F.col("e.dt").isNull(), F.lit(NO_DT))).alias("reason"),
         *_reading("e", "meta"),
+        *keep,
     )
-    return whole.unionByName(entries)
 
 
 def rejections(classified: DataFrame) -> DataFrame:

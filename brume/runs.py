@@ -38,6 +38,11 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_parsed(TableFolder(spark, tables_dir).raw_files())
 
 
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean readings, computed where they are used and not stored."""
+    return rd.clean_from_landings(_current(spark, tables_dir))
+
+
 def _stored_star(spark: SparkSession, tables_dir: str) -> rp.Star:
     t = TableFolder(spark, tables_dir)
     return rp.Star.of(t.read("fait_qualite_air"), t.read("dim_ville"), t.read("dim_date"),
@@ -97,16 +102,16 @@ def approx_readings_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_build(spark, tables_dir, "catalog_mismatch").clean()
+    clean = _clean(spark, tables_dir)
     return _mismatch(clean, TableFolder(spark, tables_dir).aq_sites())
 
 
 def minute_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rd.minute_duplicates(clean_build(spark, tables_dir, "minute_duplicates").clean())
+    return rd.minute_duplicates(_clean(spark, tables_dir))
 
 
 def table_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fingerprint(clean_build(spark, tables_dir, "table_fingerprint").clean())
+    return _fingerprint(_clean(spark, tables_dir))
 
 
 def export_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,30 +129,30 @@ def export_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.build_dim_city(clean_build(spark, tables_dir, "build_dim_city").clean())
+    return dims.build_dim_city(_clean(spark, tables_dir))
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str, legacy_day_names: bool = False) -> DataFrame:
-    return dims.build_dim_date(clean_build(spark, tables_dir, "build_dim_date").clean(),
+    return dims.build_dim_date(_clean(spark, tables_dir),
                                legacy_day_names)
 
 
 def build_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.build_dim_time(clean_build(spark, tables_dir, "build_dim_time").clean())
+    return dims.build_dim_time(_clean(spark, tables_dir))
 
 
 def extend_dim_ville(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_build(spark, tables_dir, "extend_dim_ville").clean()
+    clean = _clean(spark, tables_dir)
     return dims.extend_dim_city(clean, TableFolder(spark, tables_dir).read("dim_ville"))
 
 
 def extend_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_build(spark, tables_dir, "extend_dim_date").clean()
+    clean = _clean(spark, tables_dir)
     return dims.extend_dim_date(clean, TableFolder(spark, tables_dir).read("dim_date"))
 
 
 def extend_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_build(spark, tables_dir, "extend_dim_time").clean()
+    clean = _clean(spark, tables_dir)
     return dims.extend_dim_time(clean, TableFolder(spark, tables_dir).read("dim_heure"))
 
 
@@ -320,15 +325,15 @@ def location_select(spark: SparkSession, tables_dir: str, code: str | None = Non
 
 
 def latest_landing(spark: SparkSession, tables_dir: str):
-    """The time of the latest landing: the collector's clock when the folder was captured."""
-    return TableFolder(spark, tables_dir).raw_files().agg(F.max("landed_at")).first()[0]
+    """The time of the latest landing, as UTC text: the collector's clock when the folder was captured."""
+    return TableFolder(spark, tables_dir).raw_files().agg(F.max("landed_at").cast("string")).first()[0]
 
 
 def backfill_plan(spark: SparkSession, tables_dir: str, as_of=None, n: int = 12,
                   force: bool = False, code: str | None = None) -> DataFrame:
     """Month requests per location; ``as_of`` defaults to the latest landing time."""
     t = TableFolder(spark, tables_dir)
-    as_of = as_of or latest_landing(spark, tables_dir)
+    as_of = as_of or latest_landing(spark, tables_dir) or rq.now_utc()
     plan = rq.backfill_plan(t.aq_sites(), t.raw_files().select("path"), as_of, n, force, code)
     return plan.drop("latitude", "longitude")
 

@@ -38,8 +38,11 @@ def write_clean_csv(clean: DataFrame, path: str, single_file: bool = False) -> N
 
 
 def read_clean_csv_text(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The CSV's columns as text, selected by header name (plus any partition columns)."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path))
+    """The CSV's columns as text, selected by header name (plus any partition columns).
+
+    Names can hold line breaks. The null value is one that no text holds, so a quoted empty field stays empty text.
+    """
+    raw = (spark.read.options(**CSV_OPTIONS).options(inferSchema="false", multiLine="true", nullValue="\0").csv(path))
     return raw.select(*extra, *CLEAN_COLUMNS)
 
 

@@ -1,11 +1,9 @@
 """Keep per-run request counts current from a stream of request-log lines.
 
-Each micro-batch reduces its lines to per-request flags (skipped, ok), merges
-them with the stored flags of the same requests and recomputes the summary
-of the affected runs. Flags merge with ``bool_or``, so repeated lines, lines
-of a run spread over batches and a replayed batch all give the same counts.
-State is split into hash buckets of ``run_id``; a batch rewrites only the
-buckets it touches (dynamic partition overwrite).
+Each micro-batch reduces its lines to per-request flags (skipped, ok) and
+appends them; nothing stored is read or rewritten. Flags merge with
+``bool_or``, so repeated lines, lines of a run spread over batches and a
+replayed batch all give the same counts.
 """
 
 from __future__ import annotations
@@ -14,66 +12,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from brume.operators.requests import REQUEST, request_outcomes, summarise_requests
 from brume.schemas import FETCH_ATTEMPTS
+from brume.streaming.state import stored
 
-BUCKET = "run_bucket"
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(buckets)).cast("int")
+OUTCOMES = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("run_kind", T.StringType()),
+    T.StructField("skipped", T.BooleanType()),
+    T.StructField("ok", T.BooleanType()),
+])
 
 
 @dataclass
 class RequestState:
     spark: SparkSession
     root: str
-    buckets: int = 64
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    @property
+    def path(self) -> str:
+        return f"{self.root}/requests"
 
     def summary(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path("summary"))
-        except Exception:
-            return self.spark.createDataFrame(
-                [], "run_id bigint, run_kind string, planned bigint, succeeded bigint, "
-                    "failed bigint, skipped bigint")
-        return df.select("run_id", "run_kind", "planned", "succeeded", "failed", "skipped")
-
-
-def _replace(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def apply_lines(state: RequestState, lines: DataFrame, batch_id: int) -> None:
-    spark = state.spark
-    work = state.path(f"_batches/{batch_id}")
-    batch = request_outcomes(lines).withColumn(BUCKET, _bucket(state.buckets))
-    batch.write.mode("overwrite").parquet(f"{work}/requests")
-    batch = spark.read.parquet(f"{work}/requests")
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    merged = batch
-    try:
-        stored = spark.read.parquet(state.path("requests")).where(F.col(BUCKET).isin(touched))
-        merged = stored.select(*batch.columns).unionByName(batch)
-    except Exception:
-        pass
-    flags = (merged.groupBy(*REQUEST, BUCKET)
-             .agg(F.max("run_kind").alias("run_kind"), F.bool_or("skipped").alias("skipped"),
-                  F.bool_or("ok").alias("ok")))
-    flags.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{work}/merged")
-    flags = spark.read.parquet(f"{work}/merged")
-    summary = summarise_requests(flags).withColumn(BUCKET, _bucket(state.buckets))
-    summary.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{work}/summary")
-    _replace(spark.read.parquet(f"{work}/summary"), state.path("summary"))
-    _replace(flags, state.path("requests"))
+        """Planned, succeeded, failed and skipped requests of each run so far."""
+        flags = stored(self.spark, self.path, OUTCOMES).groupBy(*REQUEST).agg(
+            F.max("run_kind").alias("run_kind"), F.bool_or("skipped").alias("skipped"), F.bool_or("ok").alias("ok"))
+        return summarise_requests(flags)
+
+
+def apply_lines(state: RequestState, lines: DataFrame) -> None:
+    request_outcomes(lines).write.mode("append").parquet(state.path)
 
 
 def request_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -86,7 +58,7 @@ def request_log_stream(spark: SparkSession, folder: str, files_per_batch: int |
 def start_request_stream(lines: DataFrame, state: RequestState, checkpoint: str,
                          available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     writer = (lines.writeStream
-              .foreachBatch(lambda df, batch_id: apply_lines(state, df, batch_id))
+              .foreachBatch(lambda df, batch_id: apply_lines(state, df))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -1,0 +1,17 @@
+"""Tables that streams keep from batch to batch."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, empty before its first batch. Any other read error is raised, so it stops the batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

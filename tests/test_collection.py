@@ -18,7 +18,7 @@ from brume.operators import readings as rd
 from brume.plans import fetch as fe
 from brume.plans import requests as rq
 from brume.schemas import SITES
-from brume.sinks.csv import export_by_city
+from brume.sinks.csv import export_by_city, read_clean_csv_text, typed_clean
 from brume.sinks.raw_landing import land_raw
 from brume.sources.landings import current_parsed, read_raw_folder
 from brume.streaming import clean_stream as cs
@@ -148,6 +148,58 @@ def test_stream_equals_batch_clean_across_batches_and_restart(spark, work):
     assert batch.select(*key).distinct().count() == 2
 
 
+def test_failed_state_read_stops_the_batch_and_changes_nothing(spark, work, monkeypatch):
+    rows = [("raw/TSTA/a.json", body([entry(T0)]), LATER, 1), ("raw/TSTA/b.json", body([entry(T0 + 3600)]), LATER, 2)]
+    state = cs.CleanState(spark, f"{work}/state")
+    cs.apply_landings(state, landings(spark, rows[:1]))
+    before = state.clean().collect()
+
+    def broken(*args):
+        raise OSError("made up: storage is away")
+
+    with monkeypatch.context() as m:
+        m.setattr(cs, "stored", broken)
+        with pytest.raises(OSError):
+            cs.apply_landings(state, landings(spark, rows[1:]))
+    assert state.clean().collect() == before
+    cs.apply_landings(state, landings(spark, rows[1:]))
+    assert sorted(state.clean().collect()) == sorted(rd.clean_from_landings(current_parsed(landings(spark, rows))).collect())
+
+
+@pytest.mark.parametrize("write", [1, 2, 3])
+def test_batch_cut_off_before_any_write_and_repeated_equals_batch_clean(spark, work, monkeypatch, write):
+    path = "raw/TSTA/a.json"
+    rows = [(path, body([entry(T0), entry(T0 + 86400)]), datetime(2026, 8, 3), 1),
+            (path, body([entry(T0, aqi=4), {"main": {"aqi": 1}}]), datetime(2026, 8, 4), 2)]
+    state = cs.CleanState(spark, f"{work}/state")
+    cs.apply_landings(state, landings(spark, rows[:1]))
+    writer, calls = type(spark.range(1).write), []
+    parquet = writer.parquet
+
+    def cut_off(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == write:
+            raise OSError("made up: the process stops here")
+        return parquet(self, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(writer, "parquet", cut_off)
+        with pytest.raises(OSError):
+            cs.apply_landings(state, landings(spark, rows[1:]))
+    cs.apply_landings(state, landings(spark, rows[1:]))
+    current = current_parsed(landings(spark, rows))
+    assert sorted(state.clean().collect()) == sorted(rd.clean_from_landings(current).collect())
+    assert sorted(state.rejects().collect()) == sorted(rd.rejections(rd.classify_entries(current)).collect())
+
+
+def test_csv_keeps_line_breaks_and_empty_names(spark, work):
+    rows = [("raw/TSTA/a.json", body([entry(T0)], meta={"ville": "Two\nlines", "abbr": "TSTA"}), LATER, 1),
+            ("raw/TSTB/b.json", body([entry(T0)], meta={"ville": "", "abbr": "TSTB"}), LATER, 2)]
+    build = build_clean(spark, landings(spark, rows), f"{work}/c")
+    typed, errors = typed_clean(read_clean_csv_text(spark, build.csv_path))
+    assert sorted(typed.collect(), key=str) == sorted(build.clean().collect(), key=str) and errors.isEmpty()
+
+
 def test_request_stream_matches_batch_summary(spark, work):
     # A made-up request log: two runs, one repeated line, one failed and one skipped request.
     t = datetime(2026, 8, 1, 6)
@@ -162,7 +214,7 @@ def test_request_stream_matches_batch_summary(spark, work):
     for i in range(len(lines)):
         df.where(F.col("attempt_id") == lines[i][0]).dropDuplicates().coalesce(1).write.mode("append") \
             .parquet(folder)
-    state = rs.RequestState(spark, f"{work}/state", buckets=4)
+    state = rs.RequestState(spark, f"{work}/state")
     for _ in range(2):
         rs.start_request_stream(rs.request_log_stream(spark, folder, files_per_batch=1), state,
                                 f"{work}/ckpt").awaitTermination()

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brume.functions.rounding import mean_of_units, to_units
 from brume.schemas import POLLUTANTS
@@ -177,6 +178,39 @@ def all_reports(star: Star, threshold: float = 3.0, limit: int = 10) -> dict[str
     }
 
 
+#: The columns by which each report's rows are ordered, ``-`` for descending.
+LINE_ORDER = {
+    "total_readings": ["total"],
+    "readings_per_city": ["ville", "abbr"],
+    "date_coverage": ["min_date"],
+    "latest_readings": ["ville", "abbr"],
+    "pollutant_means": ["ville", "abbr"],
+    "aqi_distribution": ["ville", "aqi", "abbr"],
+    "worst_days": ["-aqi_moyen", "ville", "date_utc"],
+    "aqi_by_day_period": ["-aqi_moy", "periode_journee"],
+    "pm_correlation": ["ville"],
+}
+
+
+def warehouse_reports(star: Star) -> DataFrame:
+    """All nine reports as one table of values: report, line, field, and the value as ``number`` or ``text``.
+
+    Reports hold a few rows per city at most, so one task numbers the lines of each.
+    """
+    out = None
+    for name, report in all_reports(star).items():
+        order = [F.col(c[1:]).desc() if c[0] == "-" else F.col(c) for c in LINE_ORDER[name]]
+        numeric = {f.name for f in report.schema if isinstance(f.dataType, T.NumericType)}
+        values = F.array(*[F.struct(
+            F.lit(c).alias("field"),
+            (F.col(c) if c in numeric else F.lit(None)).cast("double").alias("number"),
+            (F.lit(None) if c in numeric else F.col(c)).cast("string").alias("text")) for c in report.columns])
+        lines = report.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("line"), values.alias("values"))
+        lines = lines.select(F.lit(name).alias("report"), "line", F.inline("values"))
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
 # Reference SQL (DuckDB dialect) over the stored tables. Rounded means use
 # integer arithmetic: half up of s / n to d decimals is (2 * s * 10^d + n) // (2 * n).
 TOTAL_READINGS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total FROM fait_qualite_air"

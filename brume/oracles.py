@@ -9,7 +9,9 @@ Queries whose result is an estimate, a digest or a side effect have none.
 
 from __future__ import annotations
 
-from brume.operators import catalog, dimensions, facts, readings, reports, requests
+from brume.operators import (calendar_summary, catalog, dimensions, episodes, facts, readings, rebuild_preview, reports,
+                             requests)
+from brume.plans import gaps
 from brume.sinks import csv
 
 ORACLE_SQL: dict[str, str] = {
@@ -46,6 +48,10 @@ ORACLE_SQL: dict[str, str] = {
     "aqi_by_day_period": reports.AQI_BY_DAY_PERIOD_SQL,
     "pm_correlation": reports.PM_CORRELATION_SQL,
     "latest_by_max_ids": reports.LATEST_BY_MAX_IDS_SQL,
+    "bad_air_episodes": episodes.BAD_AIR_EPISODES_SQL,
+    "calendar_summary": calendar_summary.CALENDAR_SUMMARY_SQL,
+    "rebuild_preview": rebuild_preview.REBUILD_PREVIEW_SQL,
+    "gap_requests": gaps.GAP_REQUESTS_SQL,
     "run_summary": requests.RUN_SUMMARY_SQL,
     "failed_requests": requests.FAILED_REQUESTS_SQL,
 }

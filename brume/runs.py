@@ -18,13 +18,17 @@ from brume.jobs.clean import CleanBuild, build_clean as _build_clean
 from brume.jobs.load import StrictLoadConflict, load_strict as _load_strict
 from brume.jobs.load import load_warehouse as _load, rebuild_warehouse as _rebuild
 from brume.jobs.sync import sync_if_changed as _sync
+from brume.operators import calendar_summary as cal
 from brume.operators import dimensions as dims
+from brume.operators import episodes as ep
 from brume.operators import facts as fx
 from brume.operators import readings as rd
+from brume.operators import rebuild_preview as rb
 from brume.operators import reports as rp
 from brume.operators.fingerprint import table_fingerprint as _fingerprint
 from brume.operators.requests import failed_requests as _failed, run_summary as _run_summary
 from brume.operators.catalog import catalog_mismatch as _mismatch
+from brume.plans import gaps
 from brume.plans import requests as rq
 from brume.schemas import CLEAN, WAREHOUSE_TABLES
 from brume.session import scratch_dir
@@ -304,6 +308,24 @@ def full_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.full_view(star.facts, star.dim_ville, star.dim_date, star.dim_heure)
 
 
+def warehouse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine reports together, one row per value."""
+    return rp.warehouse_reports(_stored_star(spark, tables_dir))
+
+
+def bad_air_episodes(spark: SparkSession, tables_dir: str, threshold: int = 3, max_gap: int = 60) -> DataFrame:
+    return ep.bad_air_episodes(_stored_star(spark, tables_dir), threshold, max_gap)
+
+
+def calendar_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cal.calendar_summary(_stored_star(spark, tables_dir))
+
+
+def rebuild_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day, what ``rebuild_warehouse`` would change in the stored facts."""
+    return rb.rebuild_preview(_clean(spark, tables_dir), _stored_star(spark, tables_dir))
+
+
 # Request log
 
 
@@ -315,8 +337,6 @@ def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _failed(TableFolder(spark, tables_dir).fetch_attempts())
 
 
-
-
 # Collection plans
 
 
@@ -348,6 +368,12 @@ def snapshot_plan(spark: SparkSession, tables_dir: str, run_at=None) -> DataFram
     return rq.snapshot_plan(TableFolder(spark, tables_dir).aq_sites(), run_at or rq.now_utc())
 
 
+def gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History requests for the hours in which a configured location has no clean reading."""
+    t = TableFolder(spark, tables_dir)
+    return gaps.gap_requests(_clean(spark, tables_dir), t.aq_sites(), t.fetch_attempts())
+
+
 def sync_if_changed(spark: SparkSession, tables_dir: str, last_digest: str | None = None) -> DataFrame:
     """Load a copy of the stored warehouse only when the clean digest differs from ``last_digest``."""
     build = clean_build(spark, tables_dir, "sync_if_changed")

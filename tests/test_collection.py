@@ -219,3 +219,18 @@ def test_request_stream_matches_batch_summary(spark, work):
         rs.start_request_stream(rs.request_log_stream(spark, folder, files_per_batch=1), state,
                                 f"{work}/ckpt").awaitTermination()
     assert sorted(state.summary().collect()) == sorted(run_summary(df).collect())
+
+
+def test_collected_hours_are_counted_and_logged(spark, sites, work):
+    from brume.jobs.collect import Collector, collect_hours
+
+    collector = Collector(f"{work}/raw", FlakyTransport({"TSTB": 9}), "test-key", partitions=2, sleep=lambda s: None)  # made-up key
+    counts, log = collect_hours(spark, sites, [0, 500000], collector, f"{work}/job")
+    rows = sorted(tuple(r) for r in counts.collect())
+    assert rows == [(datetime(1970, 1, 1), 2, 1, 1, 4, 1), (datetime(2027, 1, 15, 8), 2, 1, 1, 4, 1)]
+    ids = [r["attempt_id"] for r in log.collect()]
+    assert len(set(ids)) == 8 and None not in ids
+    landed = read_raw_folder(spark, f"{work}/raw").collect()
+    assert len(landed) == 2 and all('"_meta"' in r["body"] for r in landed)
+    nothing, _ = collect_hours(spark, sites, [0], Collector(f"{work}/none", FlakyTransport({}), None), f"{work}/keyless")
+    assert [(r["succeeded"], r["attempts"]) for r in nothing.collect()] == [(0, 0)]

@@ -61,9 +61,8 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
 
     ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
     resolved = fx.resolve_fact_keys(valid, ville, date, heure)
-    stored = wh.table("fait_qualite_air")
-    fresh = fx.new_facts(resolved, stored)
-    numbered = fx.as_fact_rows(fx.with_fact_ids(fresh, dims.max_id(stored, "fait_id")))
+    fresh = fx.new_facts(resolved, wh.facts_of_months(valid))
+    numbered = fx.as_fact_rows(fx.with_fact_ids(fresh, dims.max_id(wh.table("fait_qualite_air"), "fait_id")))
     inserted = _append_if_any(wh, "fait_qualite_air", numbered, f"{scratch}/new_facts")
     return LoadReport(attempted, inserted, n_rejected, new_cities, new_dates, new_times)
 
@@ -72,7 +71,8 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
                       scratch: str) -> LoadReport | None:
     """Replace all four tables from the clean rows alone; ids restart at 1.
 
-    Empty input returns None before anything is touched.
+    The old tables stay in use until all new ones are written. Empty input
+    returns None before anything is touched.
     """
     valid = fx.valid_rows(clean)
     attempted = valid.count()
@@ -80,13 +80,15 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
         return None
     fx.invalid_rows(clean).write.mode("overwrite").parquet(f"{scratch}/rejected_rows")
     n_rejected = spark.read.parquet(f"{scratch}/rejected_rows").count()
-    wh.replace("dim_ville", dims.build_dim_city(clean))
-    wh.replace("dim_date", dims.build_dim_date(clean))
-    wh.replace("dim_heure", dims.build_dim_time(clean))
-    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
+    new = wh.next_version()
+    new.replace("dim_ville", dims.build_dim_city(clean))
+    new.replace("dim_date", dims.build_dim_date(clean))
+    new.replace("dim_heure", dims.build_dim_time(clean))
+    ville, date, heure = new.table("dim_ville"), new.table("dim_date"), new.table("dim_heure")
     firsts = fx.first_per_minute(fx.resolve_fact_keys(valid, ville, date, heure))
-    wh.replace("fait_qualite_air", fx.as_fact_rows(fx.with_fact_ids(firsts, 0)))
-    inserted = wh.table("fait_qualite_air").count()
+    new.replace("fait_qualite_air", fx.as_fact_rows(fx.with_fact_ids(firsts, 0)))
+    inserted = new.table("fait_qualite_air").count()
+    wh.publish(new)
     wh.register_views()
     return LoadReport(attempted, inserted, n_rejected, ville.count(), date.count(), heure.count())
 
@@ -103,11 +105,12 @@ class StrictLoadConflict(RuntimeError):
 def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) -> DataFrame:
     """Minute keys of the valid clean rows that are stored already or repeated in the batch."""
     ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
-    keyed = (fx.valid_rows(clean).select(*fx.MINUTE)
+    rows = fx.valid_rows(clean).select(*fx.MINUTE)
+    keyed = (rows
              .join(ville.select("abbr", "ville_id"), "abbr", "left")
              .join(date.select("date_utc", "date_id"), "date_utc", "left")
              .join(heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
-    return fx.strict_conflicts(keyed, wh.table("fait_qualite_air"))
+    return fx.strict_conflicts(keyed, wh.facts_of_months(rows))
 
 
 def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:

@@ -185,10 +185,9 @@ def append_new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the new facts to a copy of the stored warehouse; returns the appended minutes."""
     build = clean_build(spark, tables_dir, "append_new_facts")
     wh = restored_warehouse(spark, tables_dir, "append_new_facts_wh")
-    before = wh.table("fait_qualite_air").select("fait_id")
-    _load(spark, build.clean(), wh, f"{build.out_dir}/load")
+    report = _load(spark, build.clean(), wh, f"{build.out_dir}/load")
     star = wh.star()
-    appended = star.facts.join(before, "fait_id", "left_anti")
+    appended = spark.read.parquet(f"{build.out_dir}/load/new_facts") if report.attempted else star.facts.where("false")
     return fx.facts_by_minute(appended, star.dim_ville, star.dim_date, star.dim_heure)
 
 

@@ -1,23 +1,31 @@
 """The warehouse store: four Parquet tables under one root folder.
 
 ``dim_ville``, ``dim_date``, ``dim_heure`` and ``fait_qualite_air`` live in
-``{root}/{table}``. Appends add files; a rebuild overwrites. There are no
-transactions: dimensions are written before facts and new rows are
-materialised before they are appended to a table their plan reads, so a rerun
-of an interrupted load is the recovery.
+``{root}/v{version}/{table}``, and ``{root}/versions`` lists the published
+versions, of which the latest counts. Appends add files to it: dimensions are
+written before facts and new rows are materialised before they are appended to
+a table their plan reads, so a rerun of an interrupted load is the recovery.
+A rebuild writes a new version and publishes it when it is whole, so readers
+see all four old tables or all four new ones. Earlier versions stay.
+
+Facts are partitioned by month, so a load reads only the months it brings.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from brume.operators.facts import full_view
 from brume.operators.reports import Star
 from brume.schemas import WAREHOUSE_TABLES
+from brume.sources.tables import stored
 
 VIEW = "vue_qualite_air_complete"
+FACTS = "fait_qualite_air"
+MONTH = "yyyy-MM"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -26,22 +34,49 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """One version of a warehouse, by default the latest published one."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = self._published() if version is None else version
+
+    def _published(self) -> int:
+        versions = stored(self.spark, f"{self.root}/versions", T.StructType([T.StructField("version", T.IntegerType())]))
+        return versions.agg(F.max("version")).first()[0] or 0
+
+    def next_version(self) -> "Warehouse":
+        """A warehouse to fill from scratch; nobody reads it before :meth:`publish`."""
+        return Warehouse(self.spark, self.root, self.version + 1)
+
+    def publish(self, new: "Warehouse") -> None:
+        """Switch to all tables of a new version at once."""
+        self.spark.range(1).select(F.lit(new.version).alias("version")).write.mode("append").parquet(f"{self.root}/versions")
+        self.version = new.version
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/v{self.version}/{name}"
+
+    def _read(self, name: str) -> DataFrame:
+        schema = WAREHOUSE_TABLES[name]
+        return self.spark.read.schema(T.StructType([*schema, T.StructField("month", T.StringType())]) if name == FACTS else schema).parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(self.path(name))
+            self._read(name)
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(self.path(name)), name)
+        return conform(self._read(name), name)
+
+    def facts_of_months(self, rows: DataFrame) -> DataFrame:
+        """The facts of the months in which ``rows`` (with ``date_utc``) lie."""
+        months = [r[0] for r in rows.select(F.date_format("date_utc", MONTH)).distinct().collect()]
+        return conform(self._read(FACTS).where(F.col("month").isin(months)), FACTS)
 
     def ensure_schema(self) -> list[str]:
         """Create the absent tables empty, then (re)register the tables and the wide view.
@@ -51,7 +86,7 @@ class Warehouse:
         created = []
         for name, schema in WAREHOUSE_TABLES.items():
             if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+                self.replace(name, self.spark.createDataFrame([], schema))
                 created.append(name)
         self.register_views()
         return created
@@ -66,17 +101,22 @@ class Warehouse:
         return Star.of(self.table("fait_qualite_air"), self.table("dim_ville"),
                        self.table("dim_date"), self.table("dim_heure"))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         out = conform(rows, name)
-        if name == "fait_qualite_air":
-            out = out.sortWithinPartitions("ville_id", "date_id", "heure_id")
-        out.write.mode("append").parquet(self.path(name))
+        if name != FACTS:
+            out.write.mode(mode).parquet(self.path(name))
+            return
+        months = self.table("dim_date").select("date_id", F.date_format("date_utc", MONTH).alias("month"))
+        # Rebalancing gives a month few files, but splits a large one over several tasks.
+        dealt = out.join(months, "date_id", "left").select(*out.columns, "month").hint("rebalance", F.col("month"))
+        dealt.sortWithinPartitions("month", "ville_id", "date_id", "heure_id").write.mode(mode).partitionBy("month").parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows; the dates of new facts must be stored first."""
+        self._write(name, rows, "append")
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        out = conform(rows, name)
-        if name == "fait_qualite_air":
-            out = out.sortWithinPartitions("ville_id", "date_id", "heure_id")
-        out.write.mode("overwrite").parquet(self.path(name))
+        self._write(name, rows, "overwrite")
 
     def restore(self, tables: dict[str, DataFrame]) -> None:
         """Replace the four tables with copies of stored ones (e.g. a snapshot folder)."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from brume.session import ensure_utc
 
@@ -29,3 +31,13 @@ class TableFolder:
 
     def fetch_attempts(self) -> DataFrame:
         return self.read("fetch_attempts")
+
+
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, empty before its first write. Any other read error is raised, so it stops the job."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

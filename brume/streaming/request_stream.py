@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brume.operators.requests import REQUEST, request_outcomes, summarise_requests
 from brume.schemas import FETCH_ATTEMPTS
-from brume.streaming.state import stored
+from brume.sources.tables import stored
 
 OUTCOMES = T.StructType([
     T.StructField("run_id", T.LongType()),

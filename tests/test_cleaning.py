@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from brume.jobs.clean import build_clean
@@ -155,6 +156,32 @@ def test_load_is_idempotent_keeps_first_value_and_rebuild_applies_revisions(spar
     assert rebuilt.table("fait_qualite_air").collect()[0]["aqi"] == 3
 
 
+def test_interrupted_rebuild_leaves_the_old_tables_in_use(spark, work, monkeypatch):
+    clean = clean_of(spark, [("raw/TSTA/a.json", body([entry(T0, aqi=2)]), LATER, 1)])
+    revised = clean_of(spark, [("raw/TSTA/a.json", body([entry(T0, aqi=3)]), LATER, 1)])
+    wh = Warehouse(spark, f"{work}/wh")
+    load_warehouse(spark, clean, wh, f"{work}/l")
+    stored = lambda: [r["aqi"] for r in Warehouse(spark, f"{work}/wh").table("fait_qualite_air").collect()]
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "publish", lambda self, new: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rebuild_warehouse(spark, revised, wh, f"{work}/r1")
+    assert stored() == [2]
+    rebuild_warehouse(spark, revised, wh, f"{work}/r2")
+    assert stored() == [3]
+
+
+def test_load_reads_only_the_months_it_brings(spark, work):
+    wh = Warehouse(spark, f"{work}/wh")
+    rows = [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 40 * 86400)]), LATER, 1)]
+    load_warehouse(spark, clean_of(spark, rows), wh, f"{work}/l")
+    batch = clean_of(spark, [("raw/TSTA/b.json", body([entry(T0 + 3600)]), LATER, 2)])
+    held = wh.facts_of_months(batch)
+    assert held.count() == 1
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
 def test_later_load_of_older_date_keeps_ids(spark, work):
     wh = Warehouse(spark, f"{work}/wh")
     new = [("raw/TSTA/b.json", body([entry(T0 + 86400)]), LATER, 1)]

@@ -52,7 +52,7 @@ def _file_reason() -> Column:
 
 
 def _reading(entry: str, meta: str) -> list[Column]:
-    ts = tp.from_epoch(F.col(f"{entry}.dt"))
+    ts = tp.from_epoch(F.col(f"{entry}.dt").cast("long"))
     return [
         F.col(f"{meta}.ville").alias("ville"),
         F.col(f"{meta}.abbr").alias("abbr"),

@@ -16,10 +16,11 @@ CORRUPT = "_corrupt_record"
 
 COMPONENTS = T.StructType([T.StructField(p, T.DoubleType()) for p in POLLUTANTS])
 
+# Whole numbers as decimals: an integer type would read 3.0 as null.
 ENTRY = T.StructType([
-    T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
+    T.StructField("main", T.StructType([T.StructField("aqi", T.DecimalType(9, 0))])),
     T.StructField("components", COMPONENTS),
-    T.StructField("dt", T.LongType()),
+    T.StructField("dt", T.DecimalType(18, 0)),
 ])
 
 META_FIELDS = ["ville", "abbr", "pays", "lat", "lon", "type", "collecte_le",

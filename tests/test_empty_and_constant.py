@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from brume import runs
 from brume.operators import reports
-from brume.sources.landings import parse_landings
+from brume.operators.readings import classify_entries, readings
+from brume.sources.landings import current_parsed, parse_landings
 from support import data_dir
 
 LANDING = "file_id long, path string, body string, landed_at timestamp"
@@ -33,6 +36,14 @@ def test_a_body_is_one_object_and_nothing_else(spark):
     assert [r.parsed for r in parse_landings(rows).orderBy("file_id").collect()] == [True, False, False, False, False]
 
 
+def test_whole_numbers_may_be_written_as_decimals(spark):
+    # A made-up response.
+    body = '{"list": [{"dt": 1785564000.0, "main": {"aqi": 3.0}}, {"dt": 1785564000, "main": {"aqi": 3}}], "_meta": {"abbr": "TSTA"}}'
+    rows = spark.createDataFrame([(1, "raw/TSTA/a.json", body, None)], LANDING)
+    got = readings(classify_entries(current_parsed(rows))).select("timestamp_utc", "aqi").collect()
+    assert [tuple(r) for r in got] == [(datetime(2026, 8, 1, 6), 3)] * 2
+
+
 def test_constant_series_have_no_correlation(spark):
     facts = spark.range(30 * 40 * 49, numPartitions=40).selectExpr(
         "id % 30 as ville_id", "0.13D + 0.37D * (id % 30) as pm2_5", "cast(id % 7 as double) as pm10")

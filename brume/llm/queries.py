@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brume.llm import (fingerprints, license_scans, ngram_join, packing, quality_rules, secret_scans, sharding,
-                       source_mixing, token_counts, url_filters)
+from brume.llm import (filter_audit, fingerprints, importance_resampling, license_scans, ngram_join, packing,
+                       quality_rules, secret_scans, sharding, simhash_join, source_mixing, token_counts, url_filters)
 from brume.sources.tables import TableFolder
 
 
@@ -79,3 +79,18 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's sampling probability for a smoother mixture, and whether the sample has it."""
     return source_mixing.mix_sources(documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from every language, in every order in which they could run."""
+    return filter_audit.audit_documents(documents(spark, tables_dir), TableFolder(spark, tables_dir).read("labels"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    return importance_resampling.resample(documents(spark, tables_dir), TableFolder(spark, tables_dir).read("benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of documents whose fingerprints differ in at most 4 bits."""
+    return simhash_join.group_documents(documents(spark, tables_dir))

@@ -1,9 +1,11 @@
-"""Load clean readings into the warehouse, incrementally or from scratch.
-
-The incremental load extends the dimensions with unseen keys, then appends
-the earliest reading of every city minute that no stored fact holds. Stored
-facts are never revised, so a later version of a reading only reaches the
-warehouse through a rebuild. Rows without an AQI are quarantined, not loaded.
+"""Load clean readings into the warehouse: incrementally, from scratch, or as revisions.
+
+The incremental load extends the dimensions with unseen keys, then adds the
+earliest reading of every city minute that no stored fact holds. Stored facts
+are never revised by it; later versions of a reading reach the warehouse through
+:func:`apply_revisions`, which keeps facts that the clean rows no longer hold,
+or through a rebuild, which doesn't. Rows without an AQI are quarantined, not
+loaded. Each job publishes all of its changes at once.
 """
 
 from __future__ import annotations
@@ -11,10 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brume.operators import dimensions as dims
 from brume.operators import facts as fx
-from brume.sinks.warehouse import Warehouse
+from brume.sinks.warehouse import FACTS, MONTH, Warehouse
 
 
 @dataclass
@@ -27,70 +30,101 @@ class LoadReport:
     new_times: int = 0
 
 
-def _append_if_any(wh: Warehouse, name: str, rows: DataFrame, staging: str) -> int:
-    """Materialise new rows, then append them; returns the number appended."""
-    rows.write.mode("overwrite").parquet(staging)
-    staged = wh.spark.read.parquet(staging)
-    n = staged.count()
-    if n:
-        wh.append(name, staged)
-    return n
+def months_of(rows: DataFrame) -> list[str]:
+    """The months (``yyyy-MM``) in which rows with ``date_utc`` lie."""
+    return sorted(r[0] for r in rows.select(F.date_format("date_utc", MONTH)).distinct().collect() if r[0])
+
+
+def _reject(spark: SparkSession, clean: DataFrame, scratch: str) -> int:
+    """Store the rows that can't be loaded; returns their number."""
+    fx.invalid_rows(clean).write.mode("overwrite").parquet(f"{scratch}/rejected_rows")
+    return spark.read.parquet(f"{scratch}/rejected_rows").count()
+
+
+def _extend_dimensions(clean: DataFrame, wh: Warehouse) -> tuple[int, int, int]:
+    """Add the unseen cities, dates and times of day; returns how many of each."""
+    return (wh.add("dim_ville", dims.extend_dim_city(clean, wh.table("dim_ville"))),
+            wh.add("dim_date", dims.extend_dim_date(clean, wh.table("dim_date"))),
+            wh.add("dim_heure", dims.extend_dim_time(clean, wh.table("dim_heure"))))
+
+
+def _resolved(rows: DataFrame, wh: Warehouse) -> DataFrame:
+    return fx.resolve_fact_keys(rows, wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure"))
 
 
 def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:
-    """Extend dimensions, then append new facts; a second run adds nothing.
+    """Extend dimensions, then add new facts; a second run adds nothing.
 
     Dimensions are extended from every clean row, facts only from rows with an
     AQI. ``clean`` should be a stored table (it is read several times).
     """
     wh.ensure_schema()
     valid = fx.valid_rows(clean)
-    rejected = fx.invalid_rows(clean)
-    rejected.write.mode("overwrite").parquet(f"{scratch}/rejected_rows")
-    n_rejected = spark.read.parquet(f"{scratch}/rejected_rows").count()
+    n_rejected = _reject(spark, clean, scratch)
     attempted = valid.count()
     if attempted == 0:
         return LoadReport(0, 0, n_rejected)
-
-    new_cities = _append_if_any(wh, "dim_ville", dims.extend_dim_city(clean, wh.table("dim_ville")),
-                                f"{scratch}/new_dim_ville")
-    new_dates = _append_if_any(wh, "dim_date", dims.extend_dim_date(clean, wh.table("dim_date")),
-                               f"{scratch}/new_dim_date")
-    new_times = _append_if_any(wh, "dim_heure", dims.extend_dim_time(clean, wh.table("dim_heure")),
-                               f"{scratch}/new_dim_heure")
-
-    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
-    resolved = fx.resolve_fact_keys(valid, ville, date, heure)
-    fresh = fx.new_facts(resolved, wh.facts_of_months(valid))
-    numbered = fx.as_fact_rows(fx.with_fact_ids(fresh, dims.max_id(wh.table("fait_qualite_air"), "fait_id")))
-    inserted = _append_if_any(wh, "fait_qualite_air", numbered, f"{scratch}/new_facts")
-    return LoadReport(attempted, inserted, n_rejected, new_cities, new_dates, new_times)
+    added = _extend_dimensions(clean, wh)
+    fresh = fx.new_facts(_resolved(valid, wh), wh.facts_of_months(months_of(valid)))
+    inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh)))
+    if inserted or any(added):
+        wh.publish()
+    return LoadReport(attempted, inserted, n_rejected, *added)
 
 
 def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
                       scratch: str) -> LoadReport | None:
-    """Replace all four tables from the clean rows alone; ids restart at 1.
+    """Replace all four tables from the clean rows alone; dimension ids restart at 1.
 
-    The old tables stay in use until all new ones are written. Empty input
-    returns None before anything is touched.
+    The old tables stay in use until all new ones are written. Without clean
+    rows, None is returned before anything is touched. Rows without an AQI give
+    dimension rows but no facts.
     """
-    valid = fx.valid_rows(clean)
-    attempted = valid.count()
-    if attempted == 0:
+    if clean.isEmpty():
         return None
-    fx.invalid_rows(clean).write.mode("overwrite").parquet(f"{scratch}/rejected_rows")
-    n_rejected = spark.read.parquet(f"{scratch}/rejected_rows").count()
-    new = wh.next_version()
-    new.replace("dim_ville", dims.build_dim_city(clean))
-    new.replace("dim_date", dims.build_dim_date(clean))
-    new.replace("dim_heure", dims.build_dim_time(clean))
-    ville, date, heure = new.table("dim_ville"), new.table("dim_date"), new.table("dim_heure")
-    firsts = fx.first_per_minute(fx.resolve_fact_keys(valid, ville, date, heure))
-    new.replace("fait_qualite_air", fx.as_fact_rows(fx.with_fact_ids(firsts, 0)))
-    inserted = new.table("fait_qualite_air").count()
-    wh.publish(new)
-    wh.register_views()
-    return LoadReport(attempted, inserted, n_rejected, ville.count(), date.count(), heure.count())
+    valid = fx.valid_rows(clean)
+    n_rejected = _reject(spark, clean, scratch)
+    new = wh.emptied()
+    added = [new.add("dim_ville", dims.build_dim_city(clean)), new.add("dim_date", dims.build_dim_date(clean)),
+             new.add("dim_heure", dims.build_dim_time(clean))]
+    inserted = new.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fx.first_per_minute(_resolved(valid, new)))))
+    new.publish()
+    wh.version, wh.parts = new.version, new.parts
+    wh.ensure_schema()
+    return LoadReport(valid.count(), inserted, n_rejected, *added)
+
+
+def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> DataFrame:
+    """Bring revised readings and new minutes into the facts; returns ``ville_id``, ``date_id``, ``heure_id`` and ``change`` of those.
+
+    A fact's AQI and pollutants are replaced as a whole, nulls included, by
+    those of the earliest clean reading of its minute. Facts without a clean
+    reading stay, and ids never change. Only months with a change are written
+    anew. ``change`` is ``revised`` or ``added``; all other facts are kept.
+    """
+    wh.ensure_schema()
+    valid = fx.valid_rows(clean)
+    _reject(spark, clean, scratch)
+    _extend_dimensions(clean, wh)
+    fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)))
+    values = F.struct(*fx.MEASURES)
+    new = fx.as_fact_rows(fresh).select(*fx.FACT_KEYS, F.col("fait_id").alias("new_id"), values.alias("new"))
+    old = wh.facts_of_months(months_of(valid)).select(*fx.FACT_KEYS, "fait_id", values.alias("old"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")), "revised"))
+    both = old.join(new, fx.FACT_KEYS, "full").withColumn("change", change)
+    both.write.mode("overwrite").parquet(f"{scratch}/compared")
+    both = spark.read.schema(both.schema).parquet(f"{scratch}/compared")
+
+    changed = both.where(F.col("change").isNotNull()).select(*fx.FACT_KEYS, "change")
+    dates = wh.table("dim_date").select("date_id", "date_utc")
+    months = months_of(changed.join(dates, "date_id"))
+    if months:
+        now = F.coalesce("new", "old")
+        rows = both.join(dates.where(F.date_format("date_utc", MONTH).isin(months)), "date_id", "left_semi").select(
+            *fx.FACT_KEYS, F.coalesce("fait_id", "new_id").alias("fait_id"), *[now[m].alias(m) for m in fx.MEASURES])
+        wh.replace_months(rows, months)
+    wh.publish()
+    return changed
 
 
 class StrictLoadConflict(RuntimeError):
@@ -110,7 +144,7 @@ def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) ->
              .join(ville.select("abbr", "ville_id"), "abbr", "left")
              .join(date.select("date_utc", "date_id"), "date_utc", "left")
              .join(heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
-    return fx.strict_conflicts(keyed, wh.facts_of_months(rows))
+    return fx.strict_conflicts(keyed, wh.facts_of_months(months_of(rows)))
 
 
 def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:

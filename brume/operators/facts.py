@@ -70,13 +70,22 @@ def new_facts(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     return first_per_minute(resolved).join(stored_keys(facts), FACT_KEYS, "left_anti")
 
 
-def with_fact_ids(rows: DataFrame, start_after: int) -> DataFrame:
-    """Number new facts above ``start_after`` without a global sort.
+#: Bits that each key takes in a fact's id.
+KEY_BITS = {"ville_id": 24, "date_id": 20, "heure_id": 18}
 
-    Ids are unique but not dense: each task numbers its own rows in a range of
-    its own, so no single task sees every new fact.
+
+def with_fact_ids(rows: DataFrame) -> DataFrame:
+    """Give new facts an id made of their keys.
+
+    Keys are unique together, so the ids are too, whoever makes them and
+    whenever. No stored id has to be read. The highest bit tells them from ids
+    counted up from 1. A key too large for its bits is an error.
     """
-    return rows.withColumn("fait_id", F.monotonically_increasing_id() + F.lit(start_after + 1))
+    made = F.lit(1).cast("long")
+    for key, bits in KEY_BITS.items():
+        fits = F.col(key).between(0, (1 << bits) - 1)
+        made = F.shiftleft(made, bits) + F.when(fits, F.col(key)).otherwise(F.raise_error(F.lit(f"{key} needs more than {bits} bits")).cast("long"))
+    return rows.withColumn("fait_id", made)
 
 
 def as_fact_rows(rows: DataFrame) -> DataFrame:
@@ -117,13 +126,13 @@ def full_view(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
 
 
 def facts_by_minute(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
-                    dim_heure: DataFrame) -> DataFrame:
-    """Stored facts through their dimensions: natural minute key and measures."""
+                    dim_heure: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Stored facts through their dimensions: natural minute key and measures, then the columns in ``more``."""
     joined = (facts
               .join(dim_ville.select("ville_id", "abbr"), "ville_id")
               .join(dim_date.select("date_id", "date_utc"), "date_id")
               .join(dim_heure.select("heure_id", "heure_utc"), "heure_id"))
-    return joined.select(*MINUTE, *MEASURES)
+    return joined.select(*MINUTE, *MEASURES, *more)
 
 
 # Schema rules of the warehouse: NOT NULL columns, text lengths, unique keys, foreign keys.

@@ -19,7 +19,7 @@ def rebuild_preview(clean: DataFrame, star: Star) -> DataFrame:
     values = F.struct(*MEASURES)
     held = facts_by_minute(star.facts, star.dim_ville, star.dim_date, star.dim_heure).select(*MINUTE, values.alias("old"))
     valid = valid_rows(clean)
-    if valid.isEmpty():
+    if clean.isEmpty():
         fresh = held.withColumnRenamed("old", "new")
     else:
         fresh = valid.groupBy(*MINUTE).agg(F.min(F.struct("timestamp_utc", values.alias("values"))).alias("r")).select(*MINUTE, F.col("r.values").alias("new"))

@@ -4,8 +4,8 @@ The folder holds ``{name}.parquet`` for ``raw_files`` (landings),
 ``aq_sites`` (the location catalog), ``fetch_attempts`` (the collector's
 request log) and the stored warehouse (``dim_ville``, ``dim_date``,
 ``dim_heure``, ``fait_qualite_air``). Inputs are only read; anything a job
-writes goes to a fresh folder under the session's checkpoint folder, and the
-stored warehouse is first copied there when a job changes it.
+writes goes to a fresh folder under the session's checkpoint folder. A job that
+changes the stored warehouse reads its tables where they are and puts new files there.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from brume.jobs.clean import CleanBuild, build_clean as _build_clean
 from brume.jobs.load import StrictLoadConflict, load_strict as _load_strict
-from brume.jobs.load import load_warehouse as _load, rebuild_warehouse as _rebuild
+from brume.jobs.load import apply_revisions as _revise, load_warehouse as _load, rebuild_warehouse as _rebuild
 from brume.jobs.sync import sync_if_changed as _sync
 from brume.operators import calendar_summary as cal
 from brume.operators import dimensions as dims
@@ -61,11 +61,11 @@ def clean_build(spark: SparkSession, tables_dir: str, name: str = "clean",
 
 
 def restored_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> Warehouse:
-    """A writable copy of the folder's stored warehouse."""
+    """A warehouse that holds the folder's stored tables; changes go to files of its own."""
     t = TableFolder(spark, tables_dir)
     wh = Warehouse(spark, scratch_dir(spark, name))
-    wh.restore({n: t.read(n) for n in WAREHOUSE_TABLES})
-    wh.register_views()
+    wh.attach({n: t.path(n) for n in WAREHOUSE_TABLES})
+    wh.publish()
     return wh
 
 
@@ -182,17 +182,16 @@ def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the new facts to a copy of the stored warehouse; returns the appended minutes."""
+    """Add the new facts to the stored warehouse; returns the added minutes."""
     build = clean_build(spark, tables_dir, "append_new_facts")
     wh = restored_warehouse(spark, tables_dir, "append_new_facts_wh")
-    report = _load(spark, build.clean(), wh, f"{build.out_dir}/load")
+    _load(spark, build.clean(), wh, f"{build.out_dir}/load")
     star = wh.star()
-    appended = spark.read.parquet(f"{build.out_dir}/load/new_facts") if report.attempted else star.facts.where("false")
-    return fx.facts_by_minute(appended, star.dim_ville, star.dim_date, star.dim_heure)
+    return fx.facts_by_minute(wh.own_facts(), star.dim_ville, star.dim_date, star.dim_heure)
 
 
 def append_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A strict load into a copy of the stored warehouse; returns its conflicts (nothing is written then)."""
+    """A strict load into the stored warehouse; returns its conflicts (nothing is written then)."""
     build = clean_build(spark, tables_dir, "append_strict")
     wh = restored_warehouse(spark, tables_dir, "append_strict_wh")
     try:
@@ -203,7 +202,7 @@ def append_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental load into a copy of the stored warehouse; returns the facts after it."""
+    """Incremental load into the stored warehouse; returns the facts after it."""
     build = clean_build(spark, tables_dir, "load_warehouse")
     wh = restored_warehouse(spark, tables_dir, "load_warehouse_wh")
     _load(spark, build.clean(), wh, f"{build.out_dir}/load")
@@ -226,11 +225,22 @@ def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.facts_by_minute(star.facts, star.dim_ville, star.dim_date, star.dim_heure)
 
 
+def apply_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the stored warehouse by the landings; returns all facts after it, each with its ``change``."""
+    build = clean_build(spark, tables_dir, "apply_revisions")
+    wh = restored_warehouse(spark, tables_dir, "apply_revisions_wh")
+    changed = _revise(spark, build.clean(), wh, f"{build.out_dir}/revisions")
+    star = wh.star()
+    facts = star.facts.join(changed, fx.FACT_KEYS, "left").withColumn("change", F.coalesce("change", F.lit("kept")))
+    return fx.facts_by_minute(facts, star.dim_ville, star.dim_date, star.dim_heure, ("change",))
+
+
 _MINUTE_ROWS = T.StructType([f for f in CLEAN.fields if f.name in {*fx.MINUTE, *fx.MEASURES}])
 
 
 def worst_days_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = rebuilt_star(spark, tables_dir, "worst_days_from_raw")
+    wh.ensure_schema()
     return rp.worst_days(wh.star())
 
 
@@ -248,7 +258,8 @@ def ensure_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     created = set(wh.ensure_schema())
     t = TableFolder(spark, tables_dir)
     for name in WAREHOUSE_TABLES:
-        wh.append(name, t.read(name))
+        wh.add(name, t.read(name))
+    wh.publish()
     wh.register_views()
     counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(n).alias("table"), F.lit(n in created).alias("created"), "n_rows")
@@ -374,7 +385,7 @@ def gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_if_changed(spark: SparkSession, tables_dir: str, last_digest: str | None = None) -> DataFrame:
-    """Load a copy of the stored warehouse only when the clean digest differs from ``last_digest``."""
+    """Load the stored warehouse only when the clean digest differs from ``last_digest``."""
     build = clean_build(spark, tables_dir, "sync_if_changed")
     wh = restored_warehouse(spark, tables_dir, "sync_if_changed_wh")
     result = _sync(spark, build.clean(), wh, build.out_dir, last_digest,

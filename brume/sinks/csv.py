@@ -10,6 +10,7 @@ task has to write the whole table; ``single_file=True`` asks for one part.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,14 @@ def read_clean_csv_text(spark: SparkSession, path: str, extra: tuple[str, ...] =
 
     Names can hold line breaks. The null value is one that no text holds, so a quoted empty field stays empty text.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).options(inferSchema="false", multiLine="true", nullValue="\0").csv(path))
+    reader = spark.read.options(**CSV_OPTIONS).options(inferSchema="false", multiLine="true", nullValue="\0")
+    try:
+        raw = reader.csv(path)
+    except AnalysisException as error:
+        # An export without rows has no file, and so no header.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*extra, *CLEAN_COLUMNS)))
     return raw.select(*extra, *CLEAN_COLUMNS)
 
 

@@ -40,22 +40,26 @@ def target_keys(spark: SparkSession, url: str, table: str, properties: dict[str,
                            properties=properties).drop("split_key")
 
 
-def export_new_rows(rows: DataFrame, url: str, table: str, properties: dict[str, str],
+def export_new_rows(rows: DataFrame, url: str, table: str, properties: dict[str, str], staging: str,
                     batchsize: int = BATCH_ROWS) -> DataFrame:
-    """Append the rows whose key the target does not hold; returns those rows."""
+    """Append the rows whose key the target does not hold; returns those rows.
+
+    They are stored at ``staging`` first: once sent, the target holds them.
+    """
     spark = rows.sparkSession
     fresh = rows.join(target_keys(spark, url, table, properties), EXPORT_KEYS[table], "left_anti")
-    ordered = fresh.select(*[f.name for f in WAREHOUSE_TABLES[table].fields])
+    fresh.select(*[f.name for f in WAREHOUSE_TABLES[table].fields]).write.parquet(staging)
+    ordered = spark.read.schema(WAREHOUSE_TABLES[table]).parquet(staging)
     ordered.write.option("batchsize", batchsize).jdbc(url, table, mode="append", properties=properties)
     return ordered
 
 
-def export_warehouse(tables: dict[str, DataFrame], url: str, properties: dict[str, str],
+def export_warehouse(tables: dict[str, DataFrame], url: str, properties: dict[str, str], work_dir: str,
                      batchsize: int = BATCH_ROWS) -> dict[str, int]:
-    """Export new dimension rows, then new facts; returns the rows sent per table."""
+    """Export new dimension rows, then new facts; returns the rows sent per table. ``work_dir`` is a new folder."""
     sent = {}
     for name in ["dim_ville", "dim_date", "dim_heure", "fait_qualite_air"]:
         out = export_new_rows(tables[name].select(*[F.col(f.name) for f in WAREHOUSE_TABLES[name].fields]),
-                              url, name, properties, batchsize)
+                              url, name, properties, f"{work_dir}/{name}", batchsize)
         sent[name] = out.count()
     return sent

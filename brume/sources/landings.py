@@ -10,7 +10,7 @@ JSON files (:func:`read_raw_folder`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brume.schemas import CORRUPT, ENVELOPE
@@ -39,6 +39,18 @@ def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value with nothing behind it; never null.
+
+    A parser stops at the end of a value and ignores the rest. So the text is
+    put in a list with its own hash behind it, which is the second of two items
+    only if the text itself closes all that it opens, and no more.
+    """
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    return F.coalesce((F.json_array_length(marked) == 2) & (F.get_json_object(marked, "$[1]") == mark), F.lit(False))
+
+
 def parse_landings(landings: DataFrame) -> DataFrame:
     """Parse each body with the fixed envelope schema.
 
@@ -48,9 +60,7 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("body"), ENVELOPE, _JSON_OPTIONS)
     with_env = landings.select("file_id", "path", "landed_at", "body", env.alias("env"))
-    # In brackets, two objects or an object with text behind it are no list of one.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    parsed = (F.col("env").isNotNull() & F.coalesce(alone, F.lit(False))
+    parsed = (F.col("env").isNotNull() & is_one_value(F.col("body"))
               & (F.col(f"env.{CORRUPT}").isNull() | F.json_object_keys(F.col("body")).isNotNull()))
     return with_env.select(
         "file_id", "path", "landed_at",

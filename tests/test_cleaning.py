@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brume.jobs.clean import build_clean
-from brume.jobs.load import load_warehouse, rebuild_warehouse
+from brume.jobs.load import load_warehouse, months_of, rebuild_warehouse
 from brume.operators import dimensions as dims
 from brume.operators import readings as rd
 from brume.operators import reports as rp
@@ -163,7 +163,7 @@ def test_interrupted_rebuild_leaves_the_old_tables_in_use(spark, work, monkeypat
     load_warehouse(spark, clean, wh, f"{work}/l")
     stored = lambda: [r["aqi"] for r in Warehouse(spark, f"{work}/wh").table("fait_qualite_air").collect()]
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "publish", lambda self, new: 1 / 0)
+        patched.setattr(Warehouse, "publish", lambda self: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             rebuild_warehouse(spark, revised, wh, f"{work}/r1")
     assert stored() == [2]
@@ -176,10 +176,8 @@ def test_load_reads_only_the_months_it_brings(spark, work):
     rows = [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 40 * 86400)]), LATER, 1)]
     load_warehouse(spark, clean_of(spark, rows), wh, f"{work}/l")
     batch = clean_of(spark, [("raw/TSTA/b.json", body([entry(T0 + 3600)]), LATER, 2)])
-    held = wh.facts_of_months(batch)
-    assert held.count() == 1
-    plan = held._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan
+    held = wh.facts_of_months(months_of(batch))
+    assert held.count() == 1 and {f.split("month=")[1][:7] for f in held.inputFiles()} == {"2026-08"}
 
 
 def test_later_load_of_older_date_keeps_ids(spark, work):

@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from brume.jobs.clean import build_clean
+from brume.jobs.collect import Collector, collect_hours, fill_gaps
 from brume.operators import readings as rd
 from brume.plans import fetch as fe
 from brume.plans import requests as rq
+from brume.plans.gaps import gap_requests
+from brume.plans.pacing import DryRun, Pace, fetch_paced
 from brume.schemas import SITES
 from brume.sinks.csv import export_by_city, read_clean_csv_text, typed_clean
 from brume.sinks.raw_landing import land_raw
@@ -73,12 +77,10 @@ class FlakyTransport:
     """Fails the first ``fail`` calls per request, then answers with a tiny body."""
 
     def __init__(self, fail):
-        self.fail, self.calls = fail, {}
+        self.fail = fail
 
     def __call__(self, request, timeout):
-        n = self.calls.get(request["file_name"], 0)
-        self.calls[request["file_name"]] = n + 1
-        if n < self.fail.get(request["abbr"], 0):
+        if request["attempt"] <= self.fail.get(request["abbr"], 0):
             return 503, ""
         return 200, json.dumps({"coord": {"lon": 1.0, "lat": 2.0}, "list": [entry(T0)]})
 
@@ -222,9 +224,7 @@ def test_request_stream_matches_batch_summary(spark, work):
 
 
 def test_collected_hours_are_counted_and_logged(spark, sites, work):
-    from brume.jobs.collect import Collector, collect_hours
-
-    collector = Collector(f"{work}/raw", FlakyTransport({"TSTB": 9}), "test-key", partitions=2, sleep=lambda s: None)  # made-up key
+    collector = Collector(f"{work}/raw", FlakyTransport({"TSTB": 9}), "test-key", pace=Pace(clock=DryRun()))  # made-up key
     counts, log = collect_hours(spark, sites, [0, 500000], collector, f"{work}/job")
     rows = sorted(tuple(r) for r in counts.collect())
     assert rows == [(datetime(1970, 1, 1), 2, 1, 1, 4, 1), (datetime(2027, 1, 15, 8), 2, 1, 1, 4, 1)]
@@ -234,3 +234,72 @@ def test_collected_hours_are_counted_and_logged(spark, sites, work):
     assert len(landed) == 2 and all('"_meta"' in r["body"] for r in landed)
     nothing, _ = collect_hours(spark, sites, [0], Collector(f"{work}/none", FlakyTransport({}), None), f"{work}/keyless")
     assert [(r["succeeded"], r["attempts"]) for r in nothing.collect()] == [(0, 0)]
+
+
+class RecordingTransport:
+    """Answers after ``delay`` seconds; locations in ``fail`` fail that often first."""
+
+    def __init__(self, fail, delay=0.0):
+        self.fail, self.delay = fail, delay
+
+    def __call__(self, request, timeout):
+        time.sleep(self.delay)
+        if request["attempt"] <= self.fail.get(request["abbr"], 0):
+            raise ConnectionError("made up for the test")
+        return 200, '{"list": []}'
+
+
+def _calls(responses):
+    return sorted((c.started_at.timestamp(), r.abbr, c.attempt) for r in responses.collect() for c in r.attempt_log)
+
+
+@pytest.mark.parametrize("fail", [{}, {"S3": 2, "S4": 1, "S9": 9}, {f"S{i}": 9 for i in range(11)}])
+def test_paced_calls_keep_their_distance_and_waits(spark, work, fail):
+    plan = rq.hourly_plan(spark.createDataFrame([(f"S{i}", "x", "FR", 1.0, 2.0) for i in range(11)], SITES), "2026-08-01 06:00:00")
+    responses, began = fetch_paced(plan, RecordingTransport(fail), "k", work + "/calls", Pace(parallel=4, clock=DryRun()))  # made-up key
+    calls = _calls(responses)
+    times = [t for t, *_ in calls]
+    assert times[0] == began and min(b - a for a, b in zip(times, times[1:])) >= 1
+    each = {(abbr, n): t for t, abbr, n in calls}
+    serial = 0
+    for i in range(11):
+        n = min(3, fail.get(f"S{i}", 0) + 1)
+        assert [k for a, k in each if a == f"S{i}"] == list(range(1, n + 1))
+        assert n < 2 or each[f"S{i}", 2] - each[f"S{i}", 1] >= 2
+        assert n < 3 or each[f"S{i}", 3] - each[f"S{i}", 2] >= 4
+        serial += (1, 3, 7)[n - 1]
+    assert times[-1] - began <= serial - 1
+    assert {r.abbr for r in responses.where("status != 'ok'").collect()} == {a for a, n in fail.items() if n > 2}
+
+
+def test_slow_calls_in_four_tasks_stay_within_the_limit(spark, work):
+    plan = rq.hourly_plan(spark.createDataFrame([(f"S{i}", "x", "FR", 1.0, 2.0) for i in range(16)], SITES), "2026-08-01 06:00:00")
+    pace = Pace(interval=0.2, parallel=4)
+    responses, _ = fetch_paced(plan, RecordingTransport({"S2": 1}, delay=0.5), "k", work + "/calls", pace, fe.RetryPolicy(waits=(0.1,)))  # made-up key
+    times = [t for t, *_ in _calls(responses)]
+    assert len(times) == 17 and min(b - a for a, b in zip(times, times[1:])) >= 0.2
+    keyless, _ = fetch_paced(plan, RecordingTransport({}), None, work + "/none", pace)
+    assert [(r.status, r.attempt_log) for r in keyless.collect()] == [("no_key", [])] * 16
+
+
+class HistoryTransport:
+    """A reading for each even hour of the range, made up; nothing for the second location."""
+
+    def __call__(self, request, timeout):
+        hours = range(request["start_epoch"] // 3600, request["end_epoch"] // 3600 + 1)
+        found = [entry(h * 3600 + 60) for h in hours if h % 2 == 0 and request["abbr"] != "TSTB"]
+        return (200, json.dumps({"list": found})) if found else (404, "")
+
+
+def test_filled_gaps_leave_exactly_the_missing_hours(spark, sites, work):
+    t = datetime(2026, 8, 1)
+    log = spark.createDataFrame([(t,), (datetime(2026, 8, 1, 9),)], "range_start timestamp")
+    landed = landings(spark, [("raw/TSTA/TSTA_20260801T060000Z.json", body([entry(T0)]), LATER, 1)])
+    collector = Collector(f"{work}/raw", HistoryTransport(), "k", pace=Pace(clock=DryRun()))  # made-up key
+    result = fill_gaps(spark, sites, landed, log, collector, f"{work}/job")
+    rows = {(r.abbr, r.range_start.hour): (r.n_hours, r.succeeded, r.n_filled, r.n_missing, len(r.calls)) for r in result.requests.collect()}
+    assert rows == {("TSTA", 0): (6, True, 3, 3, 1), ("TSTA", 7): (3, True, 1, 2, 1), ("TSTB", 0): (10, False, 0, 10, 3)}
+    left = gap_requests(result.clean, sites, log).groupBy("abbr").agg(F.sum("n_hours")).collect()
+    assert dict(map(tuple, left)) == {"TSTA": 5, "TSTB": 10} and result.log.count() == 5
+    again = fill_gaps(spark, sites, landed.unionByName(read_raw_folder(spark, f"{work}/raw")), log, collector, f"{work}/again")
+    assert again.requests.agg(F.sum("n_missing")).first()[0] == 15 and len(os.listdir(f"{work}/raw/TSTA")) == 2

@@ -4,8 +4,8 @@ A window of ``K`` bytes is an anchor when the smallest hash among the ``S``-byte
 strings in it lies at its first or last place. That depends on the window
 alone, so an edit changes only the anchors that it touches, and equal passages
 have equal anchors wherever they stand. A fingerprint lists the anchors' hashes
-in text order; two fingerprints are as alike as the longest run of common
-anchors that keeps the order of both.
+in text order; two fingerprints are as alike as their longest common
+subsequence: the most anchors that both have in the same order.
 
 To compare each document with the one that follows it in descending
 ``doc_id``, texts are shuffled once into id ranges and read in order. A range's
@@ -15,7 +15,6 @@ last document needs the first one of the next range, so that one is sent twice.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,8 @@ from brume.session import ship_package
 
 K = 48
 S = 8
+#: Text that a task is to read for the comparisons.
+RANGE_BYTES = 64_000_000
 _LOWEST = -(2 ** 63)
 
 
@@ -57,17 +58,44 @@ def anchors(text: str) -> np.ndarray:
     return found if len(found) else np.frombuffer(hashlib.blake2b(data, digest_size=4).digest(), ">u4").astype(np.uint32)
 
 
+def _same_start(a: np.ndarray, b: np.ndarray) -> int:
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def n_common(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence.
+
+    What both start or end with is part of it. For the rest, one bit per place
+    in ``b`` says where a longer subsequence ends, and each element of ``a``
+    updates all places at once.
+    """
+    start = _same_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _same_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    places: dict[int, list[int]] = {}
+    for i, h in enumerate(b.tolist()):
+        places.setdefault(h, []).append(i)
+    # Only frequent elements keep their bits, so long fingerprints take little memory.
+    bits, often = {}, len(b) ** 0.5
+    full = row = (1 << len(b)) - 1
+    for h in a.tolist():
+        if at := places.get(h):
+            found = bits.get(h) or sum(1 << i for i in at)
+            if len(at) > often:
+                bits[h] = found
+            hit = row & found
+            row = (row + hit | row - hit) & full
+    return start + end + len(b) - row.bit_count()
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of anchors, 0 to 1, that two fingerprints have in common and in the same order. Two empty ones are equal."""
     if np.array_equal(a, b):
         return 1.0
-    places = {h: i for i, h in reversed(list(enumerate(b.tolist())))}
-    ends: list[int] = []
-    for h in a.tolist():
-        if (at := places.get(h)) is not None:
-            k = bisect_left(ends, at)
-            ends[k: k + 1] = [at]
-    return 2 * len(ends) / (len(a) + len(b))
+    return 2 * n_common(a, b) / (len(a) + len(b))
 
 
 def written(found: np.ndarray) -> str:
@@ -107,7 +135,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark, brume)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST))
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     cuts = docs.select(F.percentile_approx(key, [i / ranges for i in range(1, ranges)])).first()[0] or []
     bounds = np.unique(np.array(cuts, np.int64))
 

@@ -163,22 +163,17 @@ def _unconnected_pairs(shared: DataFrame, component: DataFrame, like: Similarity
     ).select(F.greatest("node_a", "node").alias("b"), F.least("node_a", "node").alias("a")).distinct()
 
 
-def link_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to. A text with
-    fewer words than an n-gram has is one n-gram. A null text, or one without
-    words, has none and is linked with nothing. Repeated rows are linked like
-    any equal texts. Other columns are ignored.
-    """
-    spark = docs.sparkSession
-    ship_package(spark, brume)
-    staging = Staging(spark, "ngram-join")
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+def _grouped(docs: DataFrame, like: Similarity, staging: Staging) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n``, ``component`` and ``component_id`` of each row; no component without words."""
+    ship_package(docs.sparkSession, brume)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_key().alias("text_key"))
 
     sets = staging.keep(_sets(texts, like))
-    members = sets.where("counts is null").select("doc_id", "n", "set_id")
+    members = sets.where("counts is null").select("doc_id", "text_key", "n", "set_id")
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n").alias("n"))
     first = staging.keep(first.select("set_id", "first.*", "n", F.monotonically_increasing_id().alias("node")))
     # A repeated row gives its class twice.
@@ -190,15 +185,49 @@ def link_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     several = grams.groupBy("gram").agg(F.min_by("node", "place").alias("first"), F.min("node").alias("least"), F.max("node").alias("most"))
     several = several.where("least != most").select("gram", "first")
     shared = staging.keep(grams.join(several, "gram"))
-    stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = staging.keep(shared.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct())
     profiles = classes.dropDuplicates(["node"])
     links = _verified(stars, profiles, texts, like, staging)
     near = connected(links, staging)
-    rest = _verified(_unconnected_pairs(shared, near, like), profiles, texts, like, staging)
+    untried = _unconnected_pairs(shared, near, like).join(stars, ["a", "b"], "left_anti")
+    rest = _verified(untried, profiles, texts, like, staging)
     near = connected(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest), staging)
 
     grouped = first.join(near, "node", "left").select("set_id", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_id", "component_id")
-    return members.join(named, "set_id", "left").select(
+    named = grouped.join(smallest, "component").select("set_id", "component", "component_id")
+    return members.join(named, "set_id", "left").select("doc_id", "text_key", "n", "component", "component_id")
+
+
+def link_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to. A text with
+    fewer words than an n-gram has is one n-gram. A null text, or one without
+    words, has none and is linked with nothing. Repeated rows are linked like
+    any equal texts. Other columns are ignored.
+    """
+    return _grouped(docs, like, Staging(docs.sparkSession, "ngram-join")).select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """``docs`` with one row of each group of linked documents: that with the smallest ``doc_id``, nulls last.
+
+    Of repeated rows, one stays. Rows without words are linked with nothing and
+    all stay. Columns are kept as they are.
+    """
+    staging = Staging(docs.sparkSession, "ngram-join")
+    grouped = staging.keep(_grouped(docs, like, staging))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), F.col("n")))
+    kept = grouped.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_key")
+    copies = grouped.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))).groupBy("kept_id", "kept_key").count()
+    wordless = grouped.where("component is null").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    kept = staging.keep(copies.unionByName(wordless.withColumn("count", F.lit(1).cast("long"))))
+
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
+    of = lambda some: rows.join(some, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return of(kept).select("row.*")
+    return of(kept.where("count = 1")).unionByName(of(repeated).dropDuplicates(["doc_id", "text_key"])).select("row.*")

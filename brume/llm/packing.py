@@ -104,7 +104,7 @@ class _WordTokenizer:
         # Words of Latin letters need no splitting, so the model can take them as they are, in a third of the time.
         self.letters = dict(zip(sorted(range(256), key=lambda b: (not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174), b)),
                                 sorted(pre_tokenizers.ByteLevel.alphabet())))
-        self.direct = all(self._of_letters(w) == self._of_text([w])[0] for w in ("The", "wordsAND", "Éclair", "straße"))
+        self.direct = all(self._of_letters(w.lower()) == self._of_text([w])[0] for w in ("The", "wordsAND", "Éclair", "straße"))
 
     @classmethod
     def get(cls, tokenizer_json: str) -> _WordTokenizer:
@@ -114,7 +114,7 @@ class _WordTokenizer:
         return cls.made[key]
 
     def _of_letters(self, word: str) -> bytes:
-        word = word.lower()
+        """Ids of a word in lower case that is all Latin letters."""
         if not word.isascii():
             word = "".join([self.letters[b] for b in word.encode()])
         return np.array([t.id for t in self.whole.model.tokenize(word)], "<u4").tobytes()
@@ -128,8 +128,10 @@ class _WordTokenizer:
         others = []
         for word in words:
             if word not in self.known:
-                if self.direct and word.isalpha() and max(word) < "\u0250" and unicodedata.is_normalized("NFC", word):
-                    self.known[word] = self._of_letters(word)
+                # In lower case, a letter can become two characters, one of which is no letter.
+                low = word.lower()
+                if self.direct and low.isalpha() and max(low) < "\u0250" and unicodedata.is_normalized("NFC", word):
+                    self.known[word] = self._of_letters(low)
                 else:
                     others.append(word)
         for i in range(0, len(others), 5_000):

@@ -148,7 +148,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Spans that overlap are replaced as one.
     """
-    found = find_secrets(docs, tuple(docs.columns))
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), ("row", "text"))
     text = F.col("text")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
@@ -158,7 +158,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(inside, state["text"]).otherwise(F.concat(state["text"], before, F.lit(mask))).alias("text"))
 
     masked = F.aggregate("spans", start, add, lambda state: F.concat(state["text"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).drop("spans")
+    kept = F.when(F.size("spans") > 0, masked).otherwise(text).alias("text")
+    return found.select(*[kept if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def with_length(docs: DataFrame) -> DataFrame:

@@ -70,19 +70,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.unionByName(links).where("source != target and source != ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, staging: Staging, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, staging: Staging, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Trust along the links and distrust against them, per host, as multiples of what a fully seeded lone host has.
 
-    ``seeds``: ``host``, ``trust`` and ``distrust``, each a share of the host's pages.
+    ``seeds``: ``host``, ``trust`` and ``distrust``, each a share of the host's
+    pages. Scores are passed on until four steps change none by ``tolerance``.
     """
     edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next")))
     edges = staging.keep(edges.join(edges.groupBy("kind", "host").agg((F.lit(damping) / F.count("*")).alias("part")), ["kind", "host"]))
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0")
     start = scores = staging.keep(start.select("kind", "host", "score"))
-    for _ in range(rounds):
-        sent = scores.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        scores = staging.keep(start.unionByName(sent).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+    change = 1.0
+    while change >= tolerance:
+        before = scores
+        for _ in range(4):
+            sent = scores.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("part")).alias("score"))
+            scores = start.unionByName(sent).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = staging.keep(scores)
+        both = scores.unionByName(before.withColumn("score", -F.col("score")))
+        change = both.groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0] or 0.0
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

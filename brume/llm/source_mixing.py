@@ -62,7 +62,8 @@ def with_topics(docs: DataFrame, staging: Staging, topics: int = 8) -> DataFrame
     if counted.isEmpty():
         return counted.select("doc_id", "source", "lang", F.lit(0).alias("topic"), "tokens")
     points = counted.withColumn("features", array_to_vector("spread"))
-    model = KMeans(k=topics, seed=1, maxIter=30, initMode="random", predictionCol="topic").fit(points)
+    # The solver by rows also works with fewer distinct texts than topics.
+    model = KMeans(k=topics, seed=1, maxIter=30, initMode="random", solver="row", predictionCol="topic").fit(points)
     return staging.keep(model.transform(points).select("doc_id", "source", "lang", "topic", "tokens"))
 
 

@@ -58,7 +58,7 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
     Dimensions are extended from every clean row, facts only from rows with an
     AQI. ``clean`` should be a stored table (it is read several times).
     """
-    wh.ensure_schema()
+    wh.create_missing()
     valid = fx.valid_rows(clean)
     n_rejected = _reject(spark, clean, scratch)
     attempted = valid.count()
@@ -90,7 +90,7 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
     inserted = new.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fx.first_per_minute(_resolved(valid, new)))))
     new.publish()
     wh.version, wh.parts = new.version, new.parts
-    wh.ensure_schema()
+    wh.create_missing()
     return LoadReport(valid.count(), inserted, n_rejected, *added)
 
 
@@ -102,7 +102,7 @@ def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratc
     reading stay, and ids never change. Only months with a change are written
     anew. ``change`` is ``revised`` or ``added``; all other facts are kept.
     """
-    wh.ensure_schema()
+    wh.create_missing()
     valid = fx.valid_rows(clean)
     _reject(spark, clean, scratch)
     _extend_dimensions(clean, wh)
@@ -153,7 +153,7 @@ def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: s
     The conflicts are materialised first; when there are none the load proceeds
     as :func:`load_warehouse` (which then has nothing to skip).
     """
-    wh.ensure_schema()
+    wh.create_missing()
     path = f"{scratch}/conflicts"
     strict_conflicts_of(spark, clean, wh).write.mode("overwrite").parquet(path)
     conflicts = spark.read.parquet(path)

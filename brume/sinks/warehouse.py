@@ -64,6 +64,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.version, self.parts = self._latest()
+        self._attached: dict[str, DataFrame] = {}
 
     def _list(self, version: int) -> list[Part]:
         rows = stored(self.spark, f"{self.root}/lists/{version}", _PARTS).collect()
@@ -92,7 +93,7 @@ class Warehouse:
     def emptied(self) -> "Warehouse":
         """The same warehouse without tables, to be filled anew; nobody sees that before it is published."""
         new = Warehouse.__new__(Warehouse)
-        new.spark, new.root, new.version, new.parts = self.spark, self.root, self.version, []
+        new.spark, new.root, new.version, new.parts, new._attached = self.spark, self.root, self.version, [], {}
         return new
 
     def attach(self, tables: dict[str, str]) -> None:
@@ -106,7 +107,9 @@ class Warehouse:
         own = [p.folder for p in parts if not p.attached]
         frames = [self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(*own)] if own else []
         for part in (p for p in parts if p.attached):
-            rows = conform(self.spark.read.parquet(part.folder), name)
+            if part.folder not in self._attached:
+                self._attached[part.folder] = conform(self.spark.read.parquet(part.folder), name)
+            rows = self._attached[part.folder]
             frames.append(rows.join(self._dates(part.without), "date_id", "left_anti").select(*rows.columns) if part.without else rows)
         return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], WAREHOUSE_TABLES[name])
 
@@ -170,11 +173,8 @@ class Warehouse:
             merged, _ = self._write(table, self._read(parts, table), merges + 1)
             self.parts = [p for p in self.parts if p not in parts] + merged
 
-    def ensure_schema(self) -> list[str]:
-        """Create the absent tables empty, then (re)register the tables and the wide view.
-
-        Returns the names of the tables created.
-        """
+    def create_missing(self) -> list[str]:
+        """Create the absent tables empty; returns their names."""
         created = [name for name in WAREHOUSE_TABLES if not self.exists(name)]
         for name in created:
             folder = f"{self.root}/data/{uuid.uuid4().hex}/{name}"
@@ -182,6 +182,11 @@ class Warehouse:
             self.parts.append(Part(name, folder))
         if created:
             self.publish()
+        return created
+
+    def ensure_schema(self) -> list[str]:
+        """Create the absent tables empty, then (re)register the tables and the wide view; returns the names of those created."""
+        created = self.create_missing()
         self.register_views()
         return created
 

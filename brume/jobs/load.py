@@ -64,11 +64,10 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
     attempted = valid.count()
     if attempted == 0:
         return LoadReport(0, 0, n_rejected)
-    added = _extend_dimensions(clean, wh)
-    fresh = fx.new_facts(_resolved(valid, wh), wh.facts_of_months(months_of(valid)))
-    inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh)))
-    if inserted or any(added):
-        wh.publish()
+    with wh.change():
+        added = _extend_dimensions(clean, wh)
+        fresh = fx.new_facts(_resolved(valid, wh), wh.table(FACTS, months_of(valid)))
+        inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh)))
     return LoadReport(attempted, inserted, n_rejected, *added)
 
 
@@ -105,25 +104,25 @@ def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratc
     wh.create_missing()
     valid = fx.valid_rows(clean)
     _reject(spark, clean, scratch)
-    _extend_dimensions(clean, wh)
-    fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)))
-    values = F.struct(*fx.MEASURES)
-    new = fx.as_fact_rows(fresh).select(*fx.FACT_KEYS, F.col("fait_id").alias("new_id"), values.alias("new"))
-    old = wh.facts_of_months(months_of(valid)).select(*fx.FACT_KEYS, "fait_id", values.alias("old"))
-    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")), "revised"))
-    both = old.join(new, fx.FACT_KEYS, "full").withColumn("change", change)
-    both.write.mode("overwrite").parquet(f"{scratch}/compared")
-    both = spark.read.schema(both.schema).parquet(f"{scratch}/compared")
-
-    changed = both.where(F.col("change").isNotNull()).select(*fx.FACT_KEYS, "change")
-    dates = wh.table("dim_date").select("date_id", "date_utc")
-    months = months_of(changed.join(dates, "date_id"))
-    if months:
-        now = F.coalesce("new", "old")
-        rows = both.join(dates.where(F.date_format("date_utc", MONTH).isin(months)), "date_id", "left_semi").select(
-            *fx.FACT_KEYS, F.coalesce("fait_id", "new_id").alias("fait_id"), *[now[m].alias(m) for m in fx.MEASURES])
-        wh.replace_months(rows, months)
-    wh.publish()
+    with wh.change():
+        _extend_dimensions(clean, wh)
+        fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)))
+        values = F.struct(*fx.MEASURES)
+        new = fx.as_fact_rows(fresh).select(*fx.FACT_KEYS, F.col("fait_id").alias("new_id"), values.alias("new"))
+        old = wh.table(FACTS, months_of(valid)).select(*fx.FACT_KEYS, "fait_id", values.alias("old"))
+        change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")), "revised"))
+        both = old.join(new, fx.FACT_KEYS, "full").withColumn("change", change)
+        both.write.mode("overwrite").parquet(f"{scratch}/compared")
+        both = spark.read.schema(both.schema).parquet(f"{scratch}/compared")
+
+        changed = both.where(F.col("change").isNotNull()).select(*fx.FACT_KEYS, "change")
+        dates = wh.table("dim_date").select("date_id", "date_utc")
+        months = months_of(changed.join(dates, "date_id"))
+        if months:
+            now = F.coalesce("new", "old")
+            rows = both.join(dates.where(F.date_format("date_utc", MONTH).isin(months)), "date_id", "left_semi").select(
+                *fx.FACT_KEYS, F.coalesce("fait_id", "new_id").alias("fait_id"), *[now[m].alias(m) for m in fx.MEASURES])
+            wh.replace_keys(FACTS, rows, months)
     return changed
 
 
@@ -144,7 +143,7 @@ def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) ->
              .join(ville.select("abbr", "ville_id"), "abbr", "left")
              .join(date.select("date_utc", "date_id"), "date_utc", "left")
              .join(heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
-    return fx.strict_conflicts(keyed, wh.facts_of_months(months_of(rows)))
+    return fx.strict_conflicts(keyed, wh.table(FACTS, months_of(rows)))
 
 
 def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:

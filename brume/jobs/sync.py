@@ -1,9 +1,9 @@
-"""Load the warehouse only when the clean table's content has changed.
+"""Load into the warehouse only what has changed in the clean table.
 
-The digest of the clean table (see :mod:`brume.operators.fingerprint`) is
-compared with the last stored one. The load runs only when they differ, and
-the new digest is stored only after the load returns, so a failed load is
-retried on the next run.
+The content sums of each month (see :mod:`brume.operators.fingerprint`) are
+compared with those stored after the last load. Only months that differ are
+loaded, and the new sums are stored only after the load returns, so a failed load
+is retried on the next run. All months together give the table's digest.
 """
 
 from __future__ import annotations
@@ -11,10 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brume.jobs.load import load_warehouse
-from brume.operators.fingerprint import table_fingerprint
-from brume.sinks.warehouse import Warehouse
+from brume.operators.fingerprint import content_sums, fingerprint_of
+from brume.sinks.warehouse import MONTH, Warehouse
+from brume.sources.tables import stored
+
+_SUMS = T.StructType([
+    T.StructField("part", T.StringType()), T.StructField("n_rows", T.LongType()),
+    *[T.StructField(f"s{i}", T.DecimalType(38, 0)) for i in range(4)], T.StructField("stored_at", T.TimestampType()),
+])
 
 
 @dataclass
@@ -22,37 +30,36 @@ class SyncResult:
     digest: str
     changed: bool
     facts_inserted: int
+    months: tuple[str, ...] = ()
 
 
-def read_digest(spark: SparkSession, state_path: str) -> str | None:
-    """The last stored digest, None when none was stored."""
-    try:
-        row = spark.read.parquet(state_path).orderBy("stored_at", ascending=False).first()
-    except Exception:
-        return None
-    return row["digest"] if row else None
-
-
-def _store_digest(spark: SparkSession, state_path: str, digest: str) -> None:
-    spark.sql(f"SELECT '{digest}' AS digest, current_timestamp() AS stored_at") \
-        .write.mode("append").parquet(state_path)
+def last_sums(spark: SparkSession, state_path: str) -> DataFrame:
+    """The sums stored last, one row per month; none before the first load."""
+    kept = stored(spark, state_path, _SUMS)
+    last = kept.agg(F.max("stored_at")).first()[0]
+    return kept.where(F.col("stored_at") == F.lit(last)).drop("stored_at") if last else kept.where("false").drop("stored_at")
 
 
 def sync_if_changed(spark: SparkSession, clean: DataFrame, wh: Warehouse, work_dir: str,
                     last_digest: str | None = None, state_path: str | None = None) -> SyncResult:
-    """Compare digests, load when changed, then store the new digest.
+    """Compare digests, load the months that changed, then store the new sums.
 
-    ``last_digest`` overrides the one stored at ``state_path``. Without clean
-    rows nothing is loaded and the stored digest is left as it is.
+    ``last_digest`` overrides the stored one; if both differ, all months are
+    loaded. Without clean rows nothing is loaded and what is stored stays.
     """
-    if last_digest is None and state_path:
-        last_digest = read_digest(spark, state_path)
-    fp = table_fingerprint(clean).first()
-    digest, n_rows = fp["digest"], fp["n_rows"]
-    changed = last_digest is None or last_digest != digest
+    content_sums(clean, F.date_format("date_utc", MONTH)).write.parquet(f"{work_dir}/sums")
+    now = spark.read.schema(T.StructType(_SUMS[:-1])).parquet(f"{work_dir}/sums")
+    digest, n_rows = fingerprint_of(now).first()
+    before = last_sums(spark, state_path) if state_path else now.where("false")
+    known = fingerprint_of(before).first()["digest"] if not before.isEmpty() else None
+    last_digest = last_digest or known
+    changed = last_digest != digest
     if not changed or n_rows == 0:
         return SyncResult(digest, changed, 0)
-    report = load_warehouse(spark, clean, wh, f"{work_dir}/load")
+    differ = now.exceptAll(before) if last_digest == known else now
+    months = tuple(sorted(r["part"] or "" for r in differ.select("part").collect()))
+    part = clean.where(F.coalesce(F.date_format("date_utc", MONTH), F.lit("")).isin(list(months)))
+    report = load_warehouse(spark, part, wh, f"{work_dir}/load")
     if state_path:
-        _store_digest(spark, state_path, digest)
-    return SyncResult(digest, True, report.inserted)
+        now.withColumn("stored_at", F.current_timestamp()).write.mode("append").parquet(state_path)
+    return SyncResult(digest, True, report.inserted, months)

@@ -157,48 +157,47 @@ UNIQUE = {
 FOREIGN = [("ville_id", "dim_ville"), ("date_id", "dim_date"), ("heure_id", "dim_heure")]
 
 
-def _rules_row(table: DataFrame, name: str) -> DataFrame:
-    """Null and length violations of one table, as (rule, violations) rows from one scan."""
-    aggs = []
-    for c in NOT_NULL.get(name, []):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{name}.{c}.not_null"))
-    for c, n in MAX_LEN.get(name, []):
-        aggs.append(F.count_if(F.char_length(F.col(c)) > n).alias(f"{name}.{c}.max_len"))
-    one = table.agg(*aggs)
-    pairs = ", ".join(f"'{a}', `{a}`" for a in one.columns)
-    return one.selectExpr(f"stack({len(one.columns)}, {pairs}) as (rule, violations)")
-
-
-def _unique_violations(table: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    keyed = table.select(*cols).where(
-        F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-    rule = f"{name}.{'+'.join(cols)}.unique"
-    return (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
-            .select(F.lit(rule).alias("rule"), "violations"))
-
-
-def _fk_violations(facts: DataFrame, dims: dict[str, DataFrame], col: str, dim: str) -> DataFrame:
-    ids = dims[dim].select(col).where(F.col(col).isNotNull()).distinct()
-    missing = facts.select(col).where(F.col(col).isNotNull()).join(ids, col, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(f"fait_qualite_air.{col}.fk").alias("rule"), "violations")
+def _findings(table: DataFrame, name: str) -> DataFrame:
+    """What each row of a table says about the rules, from one scan.
+
+    ``rule``, ``key``, ``n_rows`` and ``known``. A row that breaks a rule by
+    itself says so. For rules on several rows it gives its key: those of unique
+    columns, a fact's foreign keys, and a dimension's ids, which are ``known``.
+    """
+    finding = lambda rule, key, n=1, known=False: F.struct(
+        F.lit(rule).alias("rule"), key.cast("string").alias("key"), F.lit(n).cast("long").alias("n_rows"), F.lit(known).alias("known"))
+    nothing = F.lit(None)
+    found = [F.when(F.col(c).isNull(), finding(f"{name}.{c}.not_null", nothing)) for c in NOT_NULL[name]]
+    found += [F.when(F.char_length(F.col(c)) > n, finding(f"{name}.{c}.max_len", nothing)) for c, n in MAX_LEN.get(name, [])]
+    for columns in UNIQUE[name]:
+        key = F.concat(*[x for c in columns for x in (F.col(c).cast("string"), F.lit("/"))])
+        found.append(F.when(key.isNotNull(), finding(f"{name}.{'+'.join(columns)}.unique", key)))
+    for column, dimension in FOREIGN:
+        if name in (dimension, "fait_qualite_air"):
+            own = name == dimension
+            found.append(F.when(F.col(column).isNotNull(), finding(f"fait_qualite_air.{column}.fk", F.col(column), int(not own), own)))
+    return table.select(F.explode(F.filter(F.array(*found), lambda f: f.isNotNull())).alias("f")).select("f.*")
+
+
+def rule_names() -> list[str]:
+    return [*[f"{t}.{c}.not_null" for t, columns in NOT_NULL.items() for c in columns],
+            *[f"{t}.{c}.max_len" for t, columns in MAX_LEN.items() for c, _ in columns],
+            *[f"{t}.{'+'.join(c)}.unique" for t, keys in UNIQUE.items() for c in keys],
+            *[f"fait_qualite_air.{c}.fk" for c, _ in FOREIGN]]
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per schema rule, named ``table.column.kind`` (0 when none)."""
-    parts = []
+    """Violations per schema rule, named ``table.column.kind`` (0 when none). Each table is read once."""
+    found = None
     for name, table in tables.items():
-        parts.append(_rules_row(table, name))
-        for cols in UNIQUE.get(name, []):
-            parts.append(_unique_violations(table, name, cols))
-    for col, dim in FOREIGN:
-        parts.append(_fk_violations(tables["fait_qualite_air"], tables, col, dim))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", F.col("violations").cast("long").alias("violations"))
+        part = _findings(table, name)
+        found = part if found is None else found.unionByName(part)
+    each = found.groupBy("rule", "key").agg(F.sum("n_rows").alias("n_rows"), F.max("known").alias("known"))
+    broken = (F.when(F.col("rule").endswith(".unique"), F.when(F.col("n_rows") > 1, F.col("n_rows")))
+              .when(F.col("rule").endswith(".fk"), F.when(~F.col("known"), F.col("n_rows"))).otherwise(F.col("n_rows")))
+    counts = each.groupBy("rule").agg(F.sum(broken).alias("n"))
+    rules = found.sparkSession.createDataFrame([(r,) for r in rule_names()], "rule string")
+    return rules.join(counts, "rule", "left").select("rule", F.coalesce("n", F.lit(0)).cast("long").alias("violations"))
 
 
 # Reference SQL (DuckDB dialect). ``stored_minutes`` are the stored facts

@@ -29,19 +29,24 @@ def _canonical(df: DataFrame) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def row_hashes(df: DataFrame) -> DataFrame:
-    return df.select(F.sha2(_canonical(df), 256).alias("h"))
+def content_sums(df: DataFrame, by: Column | None = None) -> DataFrame:
+    """``n_rows`` and the sums of the row hashes, for each value of ``by`` (as ``part``) or for the whole table."""
+    sums = []
+    for i in range(_SLICES):
+        piece = F.substring("h", 1 + i * _HEX_PER_SLICE, _HEX_PER_SLICE)
+        sums.append(F.sum(F.conv(piece, 16, 10).cast("decimal(38,0)")).alias(f"s{i}"))
+    hashed = df.select((F.lit("") if by is None else by).alias("part"), F.sha2(_canonical(df), 256).alias("h"))
+    return hashed.groupBy("part").agg(F.count(F.lit(1)).cast("long").alias("n_rows"), *sums)
+
+
+def fingerprint_of(sums: DataFrame) -> DataFrame:
+    """One row, ``digest`` and ``n_rows``, from the sums of a table's parts. However it was split, the digest is the same."""
+    names = [f"s{i}" for i in range(_SLICES)]
+    total = sums.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *[F.sum(n).cast("decimal(38,0)").alias(n) for n in names])
+    parts = [F.col("n_rows").cast("string"), *[F.coalesce(F.col(n).cast("string"), F.lit("0")) for n in names]]
+    return total.select(F.sha2(F.concat_ws(":", *parts), 256).alias("digest"), "n_rows")
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """One row: ``digest`` (hex text) and ``n_rows``."""
-    hashed = row_hashes(df)
-    sums = []
-    for i in range(_SLICES):
-        piece = F.substring("h", 1 + i * _HEX_PER_SLICE, _HEX_PER_SLICE)
-        as_number = F.conv(piece, 16, 10).cast("decimal(38,0)")
-        sums.append(F.sum(as_number).alias(f"s{i}"))
-    agg = hashed.agg(F.count(F.lit(1)).cast("long").alias("n_rows"), *sums)
-    parts = [F.col("n_rows").cast("string"),
-             *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(_SLICES)]]
-    return agg.select(F.sha2(F.concat_ws(":", *parts), 256).alias("digest"), "n_rows")
+    return fingerprint_of(content_sums(df))

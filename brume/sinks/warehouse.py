@@ -1,185 +1,47 @@
-"""The warehouse store: dimension and fact tables as lists of Parquet folders.
+"""The warehouse store: three dimension tables, and facts split by month.
 
-Each change writes new folders and then publishes a new list, ``{root}/lists/{n}``,
-of which the latest counts. So readers see all of a change or nothing of it, and
-an interrupted job is repaired by running it again. One job at a time may change
-a warehouse. Folders that no list names any more stay on disk.
-
-Facts lie in one folder per month and change, so a load reads only the months
-that it brings. Once :data:`MERGE` folders of one month have been merged equally
-often, they are merged into one, so a month never has many. Tables that lie
-elsewhere, such as an export, can be attached: they are read along but never
-written, even when their rows are revised.
+See :mod:`brume.sinks.folders` for how changes are made and read. A load reads
+only the months that it brings. Tables that lie elsewhere, such as an export, can
+be attached: they are read along but never written, even when their rows are
+revised.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brume.operators.facts import full_view
 from brume.operators.reports import Star
 from brume.schemas import WAREHOUSE_TABLES
-from brume.sources.tables import stored
+from brume.sinks.folders import FolderStore
 
 VIEW = "vue_qualite_air_complete"
 FACTS = "fait_qualite_air"
 MONTH = "yyyy-MM"
-#: Folders of a month that are merged into one.
-MERGE = 8
-
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of a table. ``month`` is null for dimensions and attached facts; rows of the months in ``without`` don't count."""
-
-    table: str
-    folder: str
-    month: str | None = None
-    merges: int = 0
-    attached: bool = False
-    without: tuple[str, ...] = ()
-
 
-_PARTS = T.StructType([
-    T.StructField("table", T.StringType()), T.StructField("folder", T.StringType()), T.StructField("month", T.StringType()),
-    T.StructField("merges", T.IntegerType()), T.StructField("attached", T.BooleanType()), T.StructField("without", T.ArrayType(T.StringType())),
-])
 
-
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Columns of ``df`` cast to the stored schema of table ``name``, in order."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_TABLES[name].fields])
-
-
-class Warehouse:
+class Warehouse(FolderStore):
     """A warehouse as last published, and the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version, self.parts = self._latest()
-        self._attached: dict[str, DataFrame] = {}
-
-    def _list(self, version: int) -> list[Part]:
-        rows = stored(self.spark, f"{self.root}/lists/{version}", _PARTS).collect()
-        return [Part(**{**r.asDict(), "without": tuple(r["without"])}) for r in rows]
-
-    def _latest(self) -> tuple[int, list[Part]]:
-        """The last list: its number is doubled until there is none, then halved in between."""
-        low, high, parts = 0, 1, []
-        while found := self._list(high):
-            low, high, parts = high, 2 * high, found
-        while high - low > 1:
-            middle = (low + high) // 2
-            if found := self._list(middle):
-                low, parts = middle, found
-            else:
-                high = middle
-        return low, parts
-
-    def publish(self) -> None:
-        """Let readers see all changes made since the last time."""
-        self._merge()
-        rows = [(*asdict(p).values(),) for p in self.parts]
-        self.version += 1
-        self.spark.createDataFrame(rows, _PARTS).coalesce(1).write.mode("append").parquet(f"{self.root}/lists/{self.version}")
+    schemas = WAREHOUSE_TABLES
 
-    def emptied(self) -> "Warehouse":
-        """The same warehouse without tables, to be filled anew; nobody sees that before it is published."""
-        new = Warehouse.__new__(Warehouse)
-        new.spark, new.root, new.version, new.parts, new._attached = self.spark, self.root, self.version, [], {}
-        return new
-
-    def attach(self, tables: dict[str, str]) -> None:
-        """Read tables along that lie at other paths."""
-        self.parts += [Part(name, path, attached=True) for name, path in tables.items()]
-
-    def exists(self, name: str) -> bool:
-        return any(p.table == name for p in self.parts)
-
-    def _read(self, parts: list[Part], name: str) -> DataFrame:
-        own = [p.folder for p in parts if not p.attached]
-        frames = [self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(*own)] if own else []
-        for part in (p for p in parts if p.attached):
-            if part.folder not in self._attached:
-                self._attached[part.folder] = conform(self.spark.read.parquet(part.folder), name)
-            rows = self._attached[part.folder]
-            frames.append(rows.join(self._dates(part.without), "date_id", "left_anti").select(*rows.columns) if part.without else rows)
-        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], WAREHOUSE_TABLES[name])
-
-    def _dates(self, months) -> DataFrame:
-        """The ids of all dates in some months."""
-        return self.table("dim_date").where(F.date_format("date_utc", MONTH).isin(list(months))).select("date_id")
-
-    def table(self, name: str) -> DataFrame:
-        return self._read([p for p in self.parts if p.table == name], name)
+    def keyed(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """Facts with their month. Their dates must have been added before."""
+        if name != FACTS:
+            return None
+        months = self.table("dim_date").select("date_id", F.date_format("date_utc", MONTH).alias("key"))
+        return rows.join(months, "date_id", "left").select("ville_id", "date_id", "heure_id", *[c for c in rows.columns if c not in ("ville_id", "date_id", "heure_id")], "key")
 
     def own_facts(self) -> DataFrame:
         """The facts that aren't attached."""
         return self._read([p for p in self.parts if p.table == FACTS and not p.attached], FACTS)
 
-    def facts_of_months(self, months: list[str]) -> DataFrame:
-        """The facts of some months (``yyyy-MM``). Attached facts are in no order, so theirs are picked by date."""
-        rows = self._read([p for p in self.parts if p.table == FACTS and p.month in months], FACTS)
-        attached = [p for p in self.parts if p.table == FACTS and p.attached]
-        if attached:
-            rows = rows.unionByName(self._read(attached, FACTS).join(self._dates(months), "date_id", "left_semi").select(*rows.columns))
-        return rows
-
-    def _write(self, name: str, rows: DataFrame, merges: int = 0) -> tuple[list[Part], int]:
-        """Write rows to a new folder, facts by month; returns its parts and the number of rows."""
-        folder, out = f"{self.root}/data/{uuid.uuid4().hex}/{name}", conform(rows, name)
-        if name != FACTS:
-            out.write.parquet(folder)
-            return [Part(name, folder, merges=merges)], self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(folder).count()
-        months = self.table("dim_date").select("date_id", F.date_format("date_utc", MONTH).alias("month"))
-        # Rebalancing gives a month few files, but splits a large one over several tasks.
-        dealt = out.join(months, "date_id", "left").select(*out.columns, "month").hint("rebalance", F.col("month"))
-        dealt.sortWithinPartitions("month", "ville_id", "date_id", "heure_id").write.partitionBy("month").parquet(folder)
-        counts = self.spark.read.schema(dealt.schema).parquet(folder).groupBy("month").count().collect()
-        return [Part(name, f"{folder}/month={r['month']}", r["month"], merges) for r in counts], sum(r["count"] for r in counts)
-
-    def add(self, name: str, rows: DataFrame) -> int:
-        """Add rows; returns their number. The dates of new facts must have been added before."""
-        parts, n = self._write(name, rows)
-        if n or not self.exists(name):
-            self.parts += parts
-        return n
-
-    def replace_months(self, rows: DataFrame, months: list[str]) -> int:
-        """Put ``rows`` in the place of all facts of some months."""
-        parts, n = self._write(FACTS, rows)
-        kept = [replace(p, without=tuple(sorted({*p.without, *months}))) if p.table == FACTS and p.attached else p
-                for p in self.parts if p.table != FACTS or p.attached or p.month not in months]
-        self.parts = kept + parts
-        return n
-
-    def _merge(self) -> None:
-        groups: dict[tuple, list[Part]] = {}
-        for p in self.parts:
-            if not p.attached:
-                groups.setdefault((p.table, p.merges, p.month), []).append(p)
-        full: dict[tuple, list[Part]] = {}
-        for (table, merges, _), parts in groups.items():
-            if len(parts) >= MERGE:
-                full.setdefault((table, merges), []).extend(parts)
-        for (table, merges), parts in full.items():
-            merged, _ = self._write(table, self._read(parts, table), merges + 1)
-            self.parts = [p for p in self.parts if p not in parts] + merged
-
     def create_missing(self) -> list[str]:
         """Create the absent tables empty; returns their names."""
-        created = [name for name in WAREHOUSE_TABLES if not self.exists(name)]
+        created = [name for name in self.schemas if not self.exists(name)]
         for name in created:
-            folder = f"{self.root}/data/{uuid.uuid4().hex}/{name}"
-            self.spark.createDataFrame([], WAREHOUSE_TABLES[name]).write.parquet(folder)
-            self.parts.append(Part(name, folder))
+            self.create_empty(name)
         if created:
             self.publish()
         return created
@@ -191,7 +53,7 @@ class Warehouse:
         return created
 
     def register_views(self) -> None:
-        for name in WAREHOUSE_TABLES:
+        for name in self.schemas:
             self.table(name).createOrReplaceTempView(name)
         star = self.star()
         full_view(star.facts, star.dim_ville, star.dim_date, star.dim_heure).createOrReplaceTempView(VIEW)

@@ -19,7 +19,7 @@ from brume.operators import reports as rp
 from brume.operators.fingerprint import table_fingerprint
 from brume.schemas import LANDINGS
 from brume.sinks.csv import read_clean_csv_text, typed_clean
-from brume.sinks.warehouse import Warehouse
+from brume.sinks.warehouse import FACTS, Warehouse
 from brume.sources.landings import current_parsed
 
 META = {"ville": "Testville", "abbr": "TSTA", "pays": "FR", "lat": 45.5, "lon": 4.25,
@@ -176,8 +176,8 @@ def test_load_reads_only_the_months_it_brings(spark, work):
     rows = [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 40 * 86400)]), LATER, 1)]
     load_warehouse(spark, clean_of(spark, rows), wh, f"{work}/l")
     batch = clean_of(spark, [("raw/TSTA/b.json", body([entry(T0 + 3600)]), LATER, 2)])
-    held = wh.facts_of_months(months_of(batch))
-    assert held.count() == 1 and {f.split("month=")[1][:7] for f in held.inputFiles()} == {"2026-08"}
+    held = wh.table(FACTS, months_of(batch))
+    assert held.count() == 1 and {f.split("key=")[1][:7] for f in held.inputFiles()} == {"2026-08"}
 
 
 def test_later_load_of_older_date_keeps_ids(spark, work):

@@ -111,6 +111,16 @@ def test_provenance_landing_and_clean_round_trip(spark, sites, work):
     assert (summary["planned"], summary["succeeded"], summary["failed"]) == (2, 1, 1)
 
 
+def test_failed_landing_leaves_no_file(spark, work):
+    rows = [(f"T{i}", "a.json", "ok", "{}") for i in range(8)] + [("T9", "no/such/folder.json", "ok", "{}")]
+    responses = spark.createDataFrame(rows, "abbr string, file_name string, status string, body string").repartition(4)
+    with pytest.raises(Exception, match="folder.json"):
+        land_raw(responses, f"{work}/raw")
+    seen = [f for _, _, files in os.walk(f"{work}/raw") for f in files if not f.startswith(".")]
+    assert seen == [] and land_raw(responses.where("abbr != 'T9'"), f"{work}/raw").count() == 8
+    assert read_raw_folder(spark, f"{work}/raw").count() == 8
+
+
 def test_export_by_city_drops_names_outside_the_catalog(spark, sites, work):
     rows = [("raw/TSTA/a.json", body([entry(T0)]), LATER, 1),
             ("raw/TSTB/b.json", body([entry(T0)], meta={"ville": "Autreville-Centre", "abbr": "TSTB"}),
@@ -160,7 +170,7 @@ def test_failed_state_read_stops_the_batch_and_changes_nothing(spark, work, monk
         raise OSError("made up: storage is away")
 
     with monkeypatch.context() as m:
-        m.setattr(cs, "stored", broken)
+        m.setattr(cs.CleanState, "table", broken)
         with pytest.raises(OSError):
             cs.apply_landings(state, landings(spark, rows[1:]))
     assert state.clean().collect() == before
@@ -168,7 +178,7 @@ def test_failed_state_read_stops_the_batch_and_changes_nothing(spark, work, monk
     assert sorted(state.clean().collect()) == sorted(rd.clean_from_landings(current_parsed(landings(spark, rows))).collect())
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
+@pytest.mark.parametrize("write", [1, 2, 3, 4])
 def test_batch_cut_off_before_any_write_and_repeated_equals_batch_clean(spark, work, monkeypatch, write):
     path = "raw/TSTA/a.json"
     rows = [(path, body([entry(T0), entry(T0 + 86400)]), datetime(2026, 8, 3), 1),
@@ -194,6 +204,24 @@ def test_batch_cut_off_before_any_write_and_repeated_equals_batch_clean(spark, w
     assert sorted(state.rejects().collect()) == sorted(rd.rejections(rd.classify_entries(current)).collect())
 
 
+def test_batch_reads_only_its_own_days_and_paths(spark, work, monkeypatch):
+    state = cs.CleanState(spark, f"{work}/state")
+    for i in range(4):
+        cs.apply_landings(state, landings(spark, [(f"raw/TSTA/{i}.json", body([entry(T0 + i * 86400)]), LATER, i)]))
+    read, table = [], cs.CleanState.table
+
+    def recorded(self, name, keys=None):
+        out = table(self, name, keys)
+        read.extend((name, f.split("key=")[1].split("/")[0]) for f in out.inputFiles())
+        return out
+
+    monkeypatch.setattr(cs.CleanState, "table", recorded)
+    days = cs.apply_landings(state, landings(spark, [("raw/TSTA/1.json", body([entry(T0 + 5 * 86400)]), datetime(2026, 9, 1), 9)]))
+    assert days == ["2026-08-02", "2026-08-06"]
+    assert {k for name, k in read if name == "entries"} == set(days) and len({k for name, k in read if name == "landings"}) == 1
+    assert {r.date_utc.day for r in state.clean().collect()} == {1, 3, 4, 6}
+
+
 def test_csv_keeps_line_breaks_and_empty_names(spark, work):
     rows = [("raw/TSTA/a.json", body([entry(T0)], meta={"ville": "Two\nlines", "abbr": "TSTA"}), LATER, 1),
             ("raw/TSTB/b.json", body([entry(T0)], meta={"ville": "", "abbr": "TSTB"}), LATER, 2)]

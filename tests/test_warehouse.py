@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
 from brume import runs
 from brume.jobs.load import apply_revisions, load_warehouse
+from brume.jobs.sync import sync_if_changed
 from brume.operators import facts as fx
+from brume.operators.fingerprint import table_fingerprint
 from brume.schemas import WAREHOUSE_TABLES
-from brume.sinks import warehouse as store
+from brume.sinks import folders, warehouse as store
 from brume.sinks.warehouse import FACTS, Warehouse
 
 from support import data_dir
@@ -26,7 +26,7 @@ def _minutes(wh):
 
 
 def test_many_small_loads_leave_few_folders_per_month(spark, work, monkeypatch):
-    monkeypatch.setattr(store, "MERGE", 3)
+    monkeypatch.setattr(folders, "MERGE", 3)
     wh = Warehouse(spark, f"{work}/wh")
     clean = clean_of(spark, [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 40 * DAY)]), LATER, 1)])
     load_warehouse(spark, clean, wh, f"{work}/l")
@@ -36,7 +36,7 @@ def test_many_small_loads_leave_few_folders_per_month(spark, work, monkeypatch):
         wh.publish()
     again = Warehouse(spark, f"{work}/wh")
     assert again.version == wh.version and again.table(FACTS).count() == 14
-    assert sum(p.table == FACTS and p.month is not None for p in again.parts) <= 6
+    assert sum(p.table == FACTS and p.key is not None for p in again.parts) <= 6
     assert again.table(FACTS).select(*fx.FACT_KEYS).distinct().count() == 14
 
 
@@ -54,7 +54,7 @@ def test_revisions_change_only_what_differs(spark, work):
     first = [entry(T0, aqi=2), entry(T0 + 3600, aqi=2), entry(T0 + 40 * DAY, aqi=2)]
     load_warehouse(spark, clean_of(spark, [("raw/TSTA/a.json", body(first), LATER, 1)]), wh, f"{work}/l")
     ids = {(r.ville_id, r.date_id, r.heure_id): r.fait_id for r in wh.table(FACTS).collect()}
-    other_month = {p.folder for p in wh.parts if p.month == "2026-09"}
+    other_month = {p.folder for p in wh.parts if p.key == "2026-09"}
     # The first reading is revised to a null, the second is gone, one is new and one has no AQI.
     now = clean_of(spark, [("raw/TSTA/b.json", body([entry(T0, aqi=2, pm10=None), entry(T0 + 7200, aqi=4), {"dt": T0 + 9000}, entry(T0 + 40 * DAY, aqi=2)]), LATER, 1)])
     changed = apply_revisions(spark, now, wh, f"{work}/r")
@@ -63,7 +63,7 @@ def test_revisions_change_only_what_differs(spark, work):
                             ("TSTA", "2026-08-01", "08:00"): (4, 12.0), ("TSTA", "2026-09-10", "06:00"): (2, 12.0)}
     after = {(r.ville_id, r.date_id, r.heure_id): r.fait_id for r in Warehouse(spark, f"{work}/wh").table(FACTS).collect()}
     assert ids.items() <= after.items() and len(after) == 4
-    assert other_month == {p.folder for p in wh.parts if p.month == "2026-09"}
+    assert other_month == {p.folder for p in wh.parts if p.key == "2026-09"}
     assert apply_revisions(spark, now, wh, f"{work}/again").isEmpty()
 
 
@@ -91,3 +91,56 @@ def test_created_schema_is_empty_and_has_the_wide_view(spark, work):
     rows = {r.table: (r.created, r.n_rows) for r in runs.ensure_schema(spark, data_dir("sf0.001")).collect()}
     n = spark.read.parquet(f"{data_dir('sf0.001')}/{FACTS}.parquet").count()
     assert rows[FACTS] == (True, n) and rows[store.VIEW] == (False, n)
+
+
+def test_sync_loads_only_changed_months(spark, work):
+    entries = [entry(T0, aqi=2), entry(T0 + 40 * DAY, aqi=2)]
+    clean = lambda rows: clean_of(spark, [("raw/TSTA/a.json", body(rows), LATER, 1)])
+    wh, state = Warehouse(spark, f"{work}/wh"), f"{work}/state"
+    first = sync_if_changed(spark, clean(entries), wh, f"{work}/1", state_path=state)
+    assert (first.changed, first.facts_inserted, first.months) == (True, 2, ("2026-08", "2026-09"))
+    assert first.digest == table_fingerprint(clean(entries)).first().digest
+    again = sync_if_changed(spark, clean(entries), wh, f"{work}/2", state_path=state)
+    assert (again.changed, again.facts_inserted, again.digest) == (False, 0, first.digest)
+    more = entries + [entry(T0 + 40 * DAY + 3600, aqi=1)]
+    next_ = sync_if_changed(spark, clean(more), wh, f"{work}/3", state_path=state)
+    assert (next_.changed, next_.facts_inserted, next_.months) == (True, 1, ("2026-09",))
+    given = sync_if_changed(spark, clean(more), wh, f"{work}/4", last_digest=first.digest, state_path=state)
+    assert (given.changed, given.facts_inserted, given.months) == (True, 0, ("2026-08", "2026-09"))
+    assert sync_if_changed(spark, clean([]), wh, f"{work}/5", state_path=state).facts_inserted == 0
+    assert sync_if_changed(spark, clean(more), wh, f"{work}/6", state_path=state).changed is False
+
+
+def test_a_failed_load_is_tried_again(spark, work, monkeypatch):
+    from brume.jobs import sync
+
+    clean = clean_of(spark, [("raw/TSTA/a.json", body([entry(T0)]), LATER, 1)])
+    wh = Warehouse(spark, f"{work}/wh")
+    with monkeypatch.context() as m:
+        m.setattr(sync, "load_warehouse", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sync_if_changed(spark, clean, wh, f"{work}/1", state_path=f"{work}/state")
+    assert sync_if_changed(spark, clean, wh, f"{work}/2", state_path=f"{work}/state").facts_inserted == 1
+
+
+def test_constraints_are_counted_from_one_scan_of_each_table(spark):
+    # Every kind of rule is broken at least once.
+    tables = {
+        "dim_ville": spark.createDataFrame([(1, "A" * 101, "TSTA", "FR", 1.0, 2.0), (1, "B", "TSTA", "FR", 1.0, None), (2, "C", "TOOLONG", None, 1.0, 2.0), (None, "D", "TSTD", "FR", 1.0, 2.0)],
+                                           WAREHOUSE_TABLES["dim_ville"]),
+        "dim_date": spark.createDataFrame([(1, None, 1, 1, 1, 2026, 0, "lundi", "janvier"), (2, None, 1, 1, 1, 2026, 0, "un nom trop long", "janvier")], WAREHOUSE_TABLES["dim_date"]),
+        "dim_heure": spark.createDataFrame([(1, "06:00", 6, 0, "matin"), (2, "06:00", 6, 0, "matin"), (3, "06:00", 6, 0, None)], WAREHOUSE_TABLES["dim_heure"]),
+        FACTS: spark.createDataFrame([(i, v, d, h, a, *[1.0] * 8) for i, v, d, h, a in
+                                      [(1, 1, 1, 1, 2), (1, 1, 1, 1, 2), (2, 1, 1, 1, None), (3, 9, 1, 1, 2), (4, 9, 2, 1, 2), (5, None, 7, 1, 2), (6, 1, 2, 3, 2)]], WAREHOUSE_TABLES[FACTS]),
+    }
+    checked = fx.check_constraints(tables)
+    broken = {r.rule: r.violations for r in checked.collect() if r.violations}
+    assert broken == {
+        "dim_ville.ville_id.not_null": 1, "dim_ville.pays.not_null": 1, "dim_ville.longitude.not_null": 1, "dim_ville.ville.max_len": 1, "dim_ville.abbr.max_len": 1,
+        "dim_ville.ville_id.unique": 2, "dim_ville.abbr.unique": 2, "dim_date.date_utc.not_null": 2, "dim_date.nom_jour.max_len": 1,
+        "dim_heure.periode_journee.not_null": 1, "dim_heure.heure_utc.unique": 3, f"{FACTS}.aqi.not_null": 1, f"{FACTS}.ville_id.not_null": 1,
+        f"{FACTS}.fait_id.unique": 2, f"{FACTS}.ville_id+date_id+heure_id.unique": 3, f"{FACTS}.ville_id.fk": 2, f"{FACTS}.date_id.fk": 1}
+    assert checked.count() == len(fx.rule_names())
+    folder = data_dir("sf0.001")
+    plan = fx.check_constraints({n: spark.read.parquet(f"{folder}/{n}.parquet") for n in WAREHOUSE_TABLES})._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("FileScan parquet") == 4

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brume.jobs.archive import RawArchive, archive_raw as _archive
 from brume.jobs.clean import CleanBuild, build_clean as _build_clean
 from brume.jobs.load import StrictLoadConflict, load_strict as _load_strict
 from brume.jobs.load import apply_revisions as _revise, load_warehouse as _load, rebuild_warehouse as _rebuild
@@ -26,6 +27,7 @@ from brume.operators import readings as rd
 from brume.operators import rebuild_preview as rb
 from brume.operators import reports as rp
 from brume.operators.fingerprint import table_fingerprint as _fingerprint
+from brume.operators.forecast import forecast_pm25 as _forecast
 from brume.operators.requests import failed_requests as _failed, run_summary as _run_summary
 from brume.operators.catalog import catalog_mismatch as _mismatch
 from brume.plans import gaps
@@ -129,6 +131,20 @@ def export_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed
 
 
+def archive_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the landings into archives and rebuild the clean table from them; returns a row per archive."""
+    out = scratch_dir(spark, "archive_raw")
+    archive = RawArchive(spark, f"{out}/archive")
+    _archive(TableFolder(spark, tables_dir).raw_files(), archive)
+    _build_clean(spark, archive.landings(), f"{out}/clean")
+    return archive.table("archives").drop("digest")
+
+
+def forecast_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tomorrow's hourly PM2.5 of every location, and the forecasts of the last 30 days beside what was read."""
+    return _forecast(clean_build(spark, tables_dir, "forecast_pm25").clean())
+
+
 # Dimensions and facts
 
 

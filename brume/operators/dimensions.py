@@ -36,14 +36,13 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 def city_attributes(clean: DataFrame) -> DataFrame:
     """Per code, the location attributes of its earliest reading.
 
-    ``min_by`` aggregates map-side first, so a city with a large share of the
-    readings is reduced before the shuffle.
+    Readings are first reduced to their distinct attributes, each with its
+    earliest time. That sorts nothing and happens map-side, so a city with a
+    large share of the readings is small before the shuffle.
     """
-    attrs = F.struct("ville", "pays", "latitude", "longitude")
-    return (clean.where(F.col("abbr").isNotNull())
-            .groupBy("abbr")
-            .agg(F.min_by(attrs, F.col("timestamp_utc")).alias("a"))
-            .select("abbr", "a.ville", "a.pays", "a.latitude", "a.longitude"))
+    attributes = ["ville", "pays", "latitude", "longitude"]
+    distinct = clean.where(F.col("abbr").isNotNull()).groupBy("abbr", *attributes).agg(F.min("timestamp_utc").alias("first"))
+    return distinct.groupBy("abbr").agg(F.min_by(F.struct(*attributes), "first").alias("a")).select("abbr", *[f"a.{c}" for c in attributes])
 
 
 def date_rows(with_ids: DataFrame, legacy_day_names: bool = False) -> DataFrame:

@@ -3,50 +3,95 @@
 Each report aggregates the facts by surrogate key first, so the partial
 aggregation runs map-side and a city holding a large share of the facts is
 reduced before any shuffle; dimensions are joined to the small aggregated
-result. Orderings are part of the result, and ties are broken by name and
-date so the output is deterministic.
+result. All sums are of whole numbers, so they can be added up in any order, and
+no report sorts the facts. Orderings are part of the result, and ties are broken
+by name and date so the output is deterministic.
+
+A report alone reads the columns that it needs. For all of them together,
+:meth:`Star.condensed` sums the facts once, per city, date and AQI.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brume.functions import timeparts as tp
 from brume.functions.rounding import mean_of_units, to_units
 from brume.schemas import POLLUTANTS
 
 
+def _sums(facts: DataFrame) -> DataFrame:
+    """Each fact as sums over one reading: ``n``, pollutants in hundredths, and products of PM2.5 and PM10."""
+    has = set(facts.columns)
+    sums = {"n": F.lit(1).cast("long")}
+    for p in (p for p in POLLUTANTS if p in has):
+        sums |= {f"s_{p}": to_units(F.col(p), 2), f"n_{p}": F.col(p).isNotNull().cast("long")}
+    if {"pm2_5", "pm10"} <= has:
+        both = F.col("pm2_5").isNotNull() & F.col("pm10").isNotNull()
+        x, y = (F.when(both, to_units(F.col(p), 2)).cast("decimal(18,0)") for p in ("pm2_5", "pm10"))
+        sums |= {"pairs": both.cast("long"), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    return facts.select(*[c for c in ("ville_id", "date_id", "heure_id", "aqi") if c in has], *[c.alias(name) for name, c in sums.items()])
+
+
+def _minute(date_utc: str = "date_utc", heure_utc: str = "heure_utc") -> Column:
+    """Minutes since 1970 of a date and an HH:mm: a number, so its maximum needs no sorting."""
+    return F.unix_date(date_utc).cast("long") * 1440 + tp.hhmm_hour(F.col(heure_utc)) * 60 + tp.hhmm_minute(F.col(heure_utc))
+
+
 @dataclass
 class Star:
-    """The four warehouse tables; dimensions are size-checked once."""
+    """The four warehouse tables, and the facts summed by city, date and AQI if :meth:`condensed`."""
 
     facts: DataFrame
     dim_ville: DataFrame
     dim_date: DataFrame
     dim_heure: DataFrame
+    summed: DataFrame | None = None
 
     @classmethod
     def of(cls, facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
            dim_heure: DataFrame) -> "Star":
         return cls(facts, dim_ville, dim_date, dim_heure)
 
+    def condensed(self, path: str) -> "Star":
+        """The same warehouse with sums stored at ``path``, a new folder, from one scan of the facts."""
+        times = self.dim_heure.select("heure_id", "periode_journee", (tp.hhmm_hour(F.col("heure_utc")) * 60 + tp.hhmm_minute(F.col("heure_utc"))).alias("time"))
+        each, keys = _sums(self.facts), ["ville_id", "date_id", "aqi", "heure_id"]
+        names = [c for c in each.columns if c not in keys]
+        by = each.join(times, "heure_id", "left").groupBy("ville_id", "date_id", "aqi", "periode_journee")
+        by.agg(F.max("time").alias("time"), *[F.sum(c).alias(c) for c in names]).write.parquet(path)
+        return replace(self, summed=self.facts.sparkSession.read.parquet(path))
+
+    def sums(self) -> DataFrame:
+        """The facts as sums, one row for each or for many."""
+        return _sums(self.facts) if self.summed is None else self.summed
+
+    def last_minutes(self) -> DataFrame:
+        """``ville_id`` and ``minute``, that of the city's newest fact."""
+        dates = self.dim_date.select("date_id", F.unix_date("date_utc").cast("long").alias("day"))
+        if self.summed is not None:
+            return self.summed.where("time is not null").join(dates, "date_id").groupBy("ville_id").agg(F.max(F.col("day") * 1440 + F.col("time")).alias("minute"))
+        timed = self.facts.join(self.dim_date, "date_id").join(self.dim_heure, "heure_id")
+        return timed.groupBy("ville_id").agg(F.max(_minute()).alias("minute"))
+
 
 def total_readings(star: Star) -> DataFrame:
-    return star.facts.agg(F.count(F.lit(1)).cast("long").alias("total"))
+    return star.sums().agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"))
 
 
 def readings_per_city(star: Star) -> DataFrame:
-    per_id = star.facts.groupBy("ville_id").agg(F.count(F.lit(1)).alias("nb_mesures"))
+    per_id = star.sums().groupBy("ville_id").agg(F.sum("n").alias("nb_mesures"))
     return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr", F.col("nb_mesures").cast("long").alias("nb_mesures"))
             .orderBy("ville", "abbr"))
 
 
 def date_coverage(star: Star) -> DataFrame:
-    dates = star.facts.select("date_id").distinct()
+    dates = star.sums().select("date_id").distinct()
     return (dates.join(star.dim_date.select("date_id", "date_utc"), "date_id")
             .agg(F.min("date_utc").alias("min_date"), F.max("date_utc").alias("max_date")))
 
@@ -59,21 +104,15 @@ def latest_readings(star: Star) -> DataFrame:
     timed = (star.facts.select("ville_id", "date_id", "heure_id", *LATEST)
              .join(star.dim_date.select("date_id", "date_utc"), "date_id")
              .join(star.dim_heure.select("heure_id", "heure_utc"), "heure_id"))
-    when = F.struct("date_utc", "heure_utc")
-    newest = (timed.groupBy("ville_id")
-              .agg(F.max_by(F.struct("date_utc", "heure_utc", *LATEST), when).alias("r")))
+    newest = timed.withColumn("minute", _minute()).join(star.last_minutes(), ["ville_id", "minute"])
     return (newest.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
-            .select("ville", "abbr", *[F.col(f"r.{c}").alias(c) for c in ["date_utc", "heure_utc", *LATEST]])
+            .select("ville", "abbr", "date_utc", "heure_utc", *LATEST)
             .orderBy("ville", "abbr"))
 
 
 def pollutant_means(star: Star) -> DataFrame:
     """Mean of each pollutant per city, from exact sums of hundredths, rounded half up."""
-    aggs = []
-    for p in POLLUTANTS:
-        aggs.append(F.sum(to_units(F.col(p), 2)).alias(f"s_{p}"))
-        aggs.append(F.count(F.col(p)).alias(f"n_{p}"))
-    per_id = star.facts.groupBy("ville_id").agg(*aggs)
+    per_id = star.sums().groupBy("ville_id").agg(*[F.sum(f"{kind}_{p}").alias(f"{kind}_{p}") for p in POLLUTANTS for kind in "sn"])
     return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr",
                     *[mean_of_units(F.col(f"s_{p}"), F.col(f"n_{p}"), 2, 2).alias(f"avg_{p}")
@@ -82,19 +121,18 @@ def pollutant_means(star: Star) -> DataFrame:
 
 
 def aqi_distribution(star: Star) -> DataFrame:
-    per_id = star.facts.groupBy("ville_id", "aqi").agg(F.count(F.lit(1)).alias("nb"))
+    per_id = star.sums().groupBy("ville_id", "aqi").agg(F.sum("n").alias("nb"))
     return (per_id.join(star.dim_ville.select("ville_id", "ville", "abbr"), "ville_id")
             .select("ville", "abbr", F.col("aqi").cast("smallint").alias("aqi"),
                     F.col("nb").cast("long").alias("nb"))
             .orderBy("ville", "aqi", "abbr"))
 
 
-def daily_city_aqi(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_city_aqi(star: Star) -> DataFrame:
     """Sum and count of AQI per city name and date (cities sharing a name merge)."""
-    per_ids = (facts.groupBy("ville_id", "date_id")
-               .agg(F.sum("aqi").cast("long").alias("s"), F.count(F.lit(1)).alias("n")))
-    return (per_ids.join(dim_ville.select("ville_id", "ville"), "ville_id")
-            .join(dim_date.select("date_id", "date_utc"), "date_id")
+    per_ids = star.sums().groupBy("ville_id", "date_id").agg(F.sum(F.col("aqi") * F.col("n")).cast("long").alias("s"), F.sum("n").alias("n"))
+    return (per_ids.join(star.dim_ville.select("ville_id", "ville"), "ville_id")
+            .join(star.dim_date.select("date_id", "date_utc"), "date_id")
             .groupBy("ville", "date_utc")
             .agg(F.sum("s").cast("long").alias("s"), F.sum("n").cast("long").alias("n")))
 
@@ -113,15 +151,17 @@ def rank_worst_days(daily: DataFrame, threshold: float = 3.0, limit: int = 10) -
 
 
 def worst_days(star: Star, threshold: float = 3.0, limit: int = 10) -> DataFrame:
-    return rank_worst_days(daily_city_aqi(star.facts, star.dim_ville, star.dim_date), threshold, limit)
+    return rank_worst_days(daily_city_aqi(star), threshold, limit)
 
 
 def aqi_by_day_period(star: Star) -> DataFrame:
-    per_id = (star.facts.groupBy("heure_id")
-              .agg(F.sum("aqi").cast("long").alias("s"), F.count(F.lit(1)).alias("n")))
-    per_period = (per_id.join(star.dim_heure.select("heure_id", "periode_journee"), "heure_id")
-                  .groupBy("periode_journee")
-                  .agg(F.sum("s").cast("long").alias("s"), F.sum("n").cast("long").alias("n")))
+    totals = [F.sum(F.col("aqi") * F.col("n")).cast("long").alias("s"), F.sum("n").cast("long").alias("n")]
+    if star.summed is None:
+        per_id = star.sums().groupBy("heure_id").agg(*totals)
+        per_id = per_id.join(star.dim_heure.select("heure_id", "periode_journee"), "heure_id")
+        per_period = per_id.groupBy("periode_journee").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    else:
+        per_period = star.summed.where("time is not null").groupBy("periode_journee").agg(*totals)
     return (per_period.select("periode_journee", F.col("n").alias("nb"),
                               mean_of_units(F.col("s"), F.col("n"), 0, 2).alias("aqi_moy"))
             .orderBy(F.col("aqi_moy").desc(), F.col("periode_journee").asc()))
@@ -130,24 +170,18 @@ def aqi_by_day_period(star: Star) -> DataFrame:
 def pm_correlation(star: Star) -> DataFrame:
     """Population Pearson correlation of PM2.5 and PM10 per city name, to 3 decimals.
 
-    Null for a single pair or a constant series. The moments are Spark's
-    mergeable covariance and deviation aggregates, computed after a map-side
-    join with the city names.
+    Null for a single pair or a constant series. Sums of products of whole
+    hundredths are exact, so a constant series has a variance of exactly 0.
     """
-    pairs = (star.facts.where(F.col("pm2_5").isNotNull() & F.col("pm10").isNotNull())
-             .select("ville_id", "pm2_5", "pm10")
-             .join(star.dim_ville.select("ville_id", "ville"), "ville_id"))
-    moments = pairs.groupBy("ville").agg(
-        F.covar_pop("pm2_5", "pm10").alias("cov"),
-        F.stddev_pop("pm2_5").alias("sx"),
-        F.stddev_pop("pm10").alias("sy"),
-        # Merged deviations of a constant series can leave a tiny remainder.
-        ((F.min("pm2_5") < F.max("pm2_5")) & (F.min("pm10") < F.max("pm10"))).alias("vary"),
-    )
-    corr = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    names = ["pairs", "x", "y", "xx", "yy", "xy"]
+    total = lambda rows, *by: rows.groupBy(*by).agg(*[F.sum(c).cast("decimal(38,0)").alias(c) for c in names])
+    per_id = total(star.sums(), "ville_id").where("pairs > 0").join(star.dim_ville.select("ville_id", "ville"), "ville_id")
+    spread = lambda product, a, b: F.col("pairs") * F.col(product) - F.col(a) * F.col(b)
+    moments = total(per_id, "ville").select("ville", spread("xy", "x", "y").alias("cov"), spread("xx", "x", "x").alias("vx"), spread("yy", "y", "y").alias("vy"))
+    corr = F.try_divide(F.col("cov").cast("double"), F.sqrt(F.col("vx").cast("double")) * F.sqrt(F.col("vy").cast("double")))
     return moments.select(
         "ville",
-        F.when(F.col("vary"),
+        F.when((F.col("vx") > 0) & (F.col("vy") > 0),
                F.round(F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)), 3)).alias("corr_pm"),
     ).orderBy("ville")
 

@@ -336,7 +336,8 @@ def full_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine reports together, one row per value."""
-    return rp.warehouse_reports(_stored_star(spark, tables_dir))
+    star = _stored_star(spark, tables_dir)
+    return rp.warehouse_reports(star.condensed(f"{scratch_dir(spark, 'warehouse_reports')}/sums"))
 
 
 def bad_air_episodes(spark: SparkSession, tables_dir: str, threshold: int = 3, max_gap: int = 60) -> DataFrame:

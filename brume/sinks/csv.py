@@ -86,8 +86,7 @@ def typed_clean(text: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame
     return typed, errors
 
 
-def export_by_city(clean: DataFrame, sites: DataFrame, out_dir: str,
-                   partitions: int | None = None) -> DataFrame:
+def export_by_city(clean: DataFrame, sites: DataFrame, out_dir: str) -> DataFrame:
     """One CSV folder per configured location, matched on the exact location name.
 
     The folder is ``{out_dir}/file_name={lower(ville)}_qa.csv``. Rows of other
@@ -99,9 +98,8 @@ def export_by_city(clean: DataFrame, sites: DataFrame, out_dir: str,
     names = sites.select("ville").distinct()
     rows = (clean.join(names, "ville", "left_semi")
             .withColumn("file_name", F.concat(F.lower(F.col("ville")), F.lit("_qa.csv"))))
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     ordered = (rows.select("file_name", *CLEAN_COLUMNS)
-               .repartitionByRange(n, "file_name", "abbr", "timestamp_utc")
+               .repartitionByRange("file_name", "abbr", "timestamp_utc")
                .sortWithinPartitions("file_name", "abbr", "timestamp_utc"))
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy("file_name").csv(out_dir))

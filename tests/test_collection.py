@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brume.jobs.clean import build_clean
-from brume.jobs.collect import Collector, collect_hours, fill_gaps
+from brume.jobs.collect import Collector, collect_hours, fill_gaps, hourly_etl, run_and_report
 from brume.operators import readings as rd
 from brume.plans import fetch as fe
 from brume.plans import requests as rq
@@ -24,6 +24,7 @@ from brume.plans.pacing import DryRun, Pace, fetch_paced
 from brume.schemas import SITES
 from brume.sinks.csv import export_by_city, read_clean_csv_text, typed_clean
 from brume.sinks.raw_landing import land_raw
+from brume.sinks.warehouse import Warehouse
 from brume.sources.landings import current_parsed, read_raw_folder
 from brume.streaming import clean_stream as cs
 from brume.streaming import request_stream as rs
@@ -331,3 +332,24 @@ def test_filled_gaps_leave_exactly_the_missing_hours(spark, sites, work):
     assert dict(map(tuple, left)) == {"TSTA": 5, "TSTB": 10} and result.log.count() == 5
     again = fill_gaps(spark, sites, landed.unionByName(read_raw_folder(spark, f"{work}/raw")), log, collector, f"{work}/again")
     assert again.requests.agg(F.sum("n_missing")).first()[0] == 15 and len(os.listdir(f"{work}/raw/TSTA")) == 2
+
+
+def test_one_hour_is_collected_exported_and_loaded(spark, sites, work):
+    earlier = landings(spark, [("raw/TSTA/TSTA_20260731T060000Z.json", body([entry(T0 - 86400)]), LATER, 1)])
+    collector = Collector(f"{work}/raw", FlakyTransport({"TSTB": 9}), "k", pace=Pace(clock=DryRun()))  # made-up key
+    wh = Warehouse(spark, f"{work}/wh")
+    result = hourly_etl(spark, sites, earlier, collector, wh, "2026-08-01 06:30:00", f"{work}/job")
+    assert [tuple(r)[2:] for r in result.summary.collect()] == [(2, 1, 1, 0)] and result.log.count() == 4
+    assert [r.path for r in result.manifest.collect()] == ["raw/TSTA/TSTA_20260801T060000Z.json"]
+    assert result.clean.count() == 2 and result.load.inserted == 2 and wh.table("fait_qualite_air").count() == 2
+    assert [tuple(r) for r in result.exported.collect()] == [("testville_qa.csv", 2)]
+
+
+def test_snapshot_run_ends_in_the_reports(spark, sites, work):
+    collector = Collector(f"{work}/raw", FlakyTransport({}), "k", pace=Pace(clock=DryRun()))  # made-up key
+    wh = Warehouse(spark, f"{work}/wh")
+    none = landings(spark, [])
+    reports = run_and_report(spark, sites, none, collector, wh, "2026-08-01 06:00:05", f"{work}/job")
+    assert {r.ville: r.nb_mesures for r in reports["readings_per_city"].collect()} == {"Testville": 1, "Autreville": 1}
+    again = run_and_report(spark, sites, none, collector, wh, "2026-08-01 07:00:00", f"{work}/again", reports_only=True)
+    assert again["total_readings"].first().total == 2 and len(os.listdir(f"{work}/raw/TSTA")) == 1

@@ -12,6 +12,8 @@ from brume.operators.rebuild_preview import rebuild_preview
 from brume.operators.reports import Star, all_reports, warehouse_reports
 from brume.schemas import CLEAN, DIM_DATE, DIM_HEURE, DIM_VILLE, FAIT, POLLUTANTS
 
+from support import data_dir
+
 NO_VALUES = (None,) * len(POLLUTANTS)
 
 
@@ -49,6 +51,41 @@ def test_report_lines_give_back_every_report(star):
         assert got == want, name
 
 
+def test_sums_stored_once_give_the_same_reports(spark, star, tmp_path):
+    """On stored facts too; all reports together read the facts twice, once of it for the sums."""
+    folder = data_dir("sf0.001")
+    stored = Star(*[spark.read.parquet(f"{folder}/{n}.parquet") for n in ("fait_qualite_air", "dim_ville", "dim_date", "dim_heure")])
+    for i, one in enumerate((star, stored)):
+        condensed = one.condensed(f"{tmp_path}/{i}")
+        for (name, a), b in zip(all_reports(one).items(), all_reports(condensed).values()):
+            assert a.dtypes == b.dtypes and a.collect() == b.collect(), name
+    plan = warehouse_reports(condensed)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "fait_id" in line for line in plan.splitlines()) == 1
+    latest = all_reports(stored)["latest_readings"]._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in latest
+
+
+def test_reports_have_hand_set_values(spark):
+    """Two cities, two days; values made up so that each report can be worked out by hand."""
+    rows = [(1, 1, 1, 1, 2, 10.0, 20.0), (2, 1, 1, 2, 3, 20.0, 40.0), (3, 1, 2, 1, 5, 30.0, 60.0), (4, 2, 1, 2, 4, 7.25, None), (5, 2, 2, 2, 3, 7.26, 3.0)]
+    blank = dict.fromkeys(POLLUTANTS)
+    facts = [(i, v, d, h, aqi, *{**blank, "pm2_5": a, "pm10": b}.values()) for i, v, d, h, aqi, a, b in rows]
+    own = Star(spark.createDataFrame(facts, FAIT), spark.createDataFrame([(1, "Aville", "TSTA", "FR", 1.0, 2.0), (2, "Bville", "TSTB", "BE", 1.0, 2.0)], DIM_VILLE),
+               spark.createDataFrame([(i, date(2026, 1, i), i, 1, 1, 2026, i + 2, "jour", "janvier") for i in (1, 2)], DIM_DATE),
+               spark.createDataFrame([(1, "06:00", 6, 0, "matin"), (2, "23:00", 23, 0, "soiree")], DIM_HEURE))
+    got = {name: [tuple(r) for r in report.collect()] for name, report in all_reports(own).items()}
+    one, two = date(2026, 1, 1), date(2026, 1, 2)
+    assert got["total_readings"] == [(5,)] and got["date_coverage"] == [(one, two)]
+    assert got["readings_per_city"] == [("Aville", "TSTA", 3), ("Bville", "TSTB", 2)]
+    assert got["latest_readings"] == [("Aville", "TSTA", two, "06:00", 5, 30.0, 60.0, None, None), ("Bville", "TSTB", two, "23:00", 3, 7.26, 3.0, None, None)]
+    at = 2 + POLLUTANTS.index("pm2_5")
+    assert [r[at] for r in got["pollutant_means"]] == [20.0, 7.26] and all(x is None for x in got["pollutant_means"][0][2:at])
+    assert got["aqi_distribution"] == [("Aville", "TSTA", 2, 1), ("Aville", "TSTA", 3, 1), ("Aville", "TSTA", 5, 1), ("Bville", "TSTB", 3, 1), ("Bville", "TSTB", 4, 1)]
+    assert got["worst_days"] == [("Aville", two, 5.0), ("Bville", one, 4.0), ("Bville", two, 3.0)]
+    assert got["aqi_by_day_period"] == [("matin", 2, 3.5), ("soiree", 3, 3.33)]
+    assert got["pm_correlation"] == [("Aville", 1.0), ("Bville", None)]
+
+
 def test_reports_without_facts_keep_their_single_lines(star):
     none = Star(star.facts.where("false"), star.dim_ville, star.dim_date, star.dim_heure)
     got = {(r["report"], r["field"], r["number"], r["text"]) for r in warehouse_reports(none).collect()}

@@ -2,11 +2,16 @@
 
 A string of 20 or more code characters is tested for randomness in the
 alphabet of its inferred encoding: chi-squared uniformity, runs above and below
-the middle, and serial correlation. Its equal character pairs are also compared
-with those of written language, which gives a p-value for "this is ordinary
-text". Those p-values go through Benjamini-Hochberg control within each length
-band over the whole corpus, as short strings give weaker evidence. Everything
-is built-in functions; only counts per band and p-value reach the driver.
+the middle, and serial correlation. The p-values of the three tests are combined
+by Fisher's method into one for "this is random". Its equal character pairs are
+compared with those of written language, which gives one for "this is ordinary
+text".
+
+Both go through Benjamini-Hochberg control within each length band over the
+whole corpus, as short strings give weaker evidence: a string is reported unless
+it is found not to be random, and only if it is found not to be text. So few
+random strings are lost, and little text is reported. Everything is built-in
+functions; only counts per band and p-value reach the driver.
 """
 
 from __future__ import annotations
@@ -26,8 +31,6 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 #: Chance that two letters of written text are equal.
 TEXT_PAIRS = 0.065
-#: Beyond so many standard deviations, a string isn't random.
-NOT_RANDOM = 3.0
 #: Most p-values per length band are told apart to a tenth of a power of ten.
 FINEST = 300
 
@@ -59,7 +62,7 @@ def _tail(z: Column) -> Column:
 
 
 def _tested(span: Column) -> Column:
-    """The span with its length band, whether it passes as random, and how unlike text it is (-10 log10 p)."""
+    """The length band of a span, and how unlike random strings and unlike text it is (-10 log10 of the p-values)."""
     value = span["value"]
     alphabet = (F.when(value.rlike("^[0-9a-f]+$"), F.lit("0123456789abcdef")).when(value.rlike("^[0-9A-F]+$"), F.lit("0123456789ABCDEF"))
                 .when(value.rlike("^[A-Z2-7]+$"), F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
@@ -80,18 +83,21 @@ def _tested(span: Column) -> Column:
         mean = total(F.transform(codes, lambda x: x.cast("double"))) / n
         serial = F.try_divide(total(F.transform(codes, lambda x, i: F.coalesce((x - mean) * (F.get(codes, i + 1) - mean), F.lit(0.0)))),
                               total(F.transform(codes, lambda x: (x - mean) * (x - mean)))) * F.sqrt(n)
-        passes = (uniform < NOT_RANDOM) & (F.abs(turns) < NOT_RANDOM) & (F.abs(serial) < NOT_RANDOM)
+        # A series that never changes, or is all on one side of the middle, has no runs or correlation to test.
+        tests = (_tail(-uniform), 2 * _tail(-F.abs(turns)), 2 * _tail(-F.abs(serial)))
+        half = sum((-F.log(F.least(F.coalesce(p, F.lit(1.0)), F.lit(1.0))) for p in tests), F.lit(0.0))
+        random = F.exp(-half) * (1 + half + half * half / 2)
+        level = lambda p: F.least(F.lit(FINEST), F.coalesce(F.floor(-10 * F.log10(p)), F.lit(FINEST))).cast("int")
         unlike = 2 * (F.sqrt((squares - n) / 2 + 0.375) - F.sqrt(TEXT_PAIRS * n * (n - 1) / 2 + 0.375))
-        return F.struct(F.coalesce(passes, F.lit(False)).alias("random"), F.floor(F.log2(n)).cast("int").alias("band"),
-                        F.least(F.lit(FINEST), F.coalesce(F.floor(-10 * F.log10(_tail(unlike))), F.lit(FINEST))).cast("int").alias("unlike"))
+        return F.struct(F.floor(F.log2(n)).cast("int").alias("band"), level(random).alias("unlike_random"), level(_tail(unlike)).alias("unlike_text"))
 
     codes = F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.call_function("instr", alphabet, c))
     return let(F.struct(codes.alias("codes"), F.length(value).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k")), battery)
 
 
-def _thresholds(found: DataFrame, rate: float) -> dict[int, int]:
-    """Per length band, how unlike text a string must be so that at most ``rate`` of those reported are text."""
-    each = found.select(F.explode("candidates").alias("c")).groupBy("c.band", "c.unlike").count().collect()
+def _thresholds(found: DataFrame, kind: str, rate: float) -> dict[int, int]:
+    """Per length band, how unlike ``kind`` a string must be so that at most ``rate`` of those beyond are of that kind after all."""
+    each = found.select(F.explode("candidates").alias("c")).groupBy("c.band", F.col(f"c.unlike_{kind}").alias("unlike")).count().collect()
     out = {}
     for band in {r["band"] for r in each}:
         rows = sorted(((r["unlike"], r["count"]) for r in each if r["band"] == band), reverse=True)
@@ -107,7 +113,8 @@ def find_secrets(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), rate: fl
     """The columns ``carry`` of ``docs``, and ``spans``: start, kind (a place in ``KINDS``) and end of each secret, by start.
 
     Places count code points; ends are exclusive. ``rate`` bounds the expected
-    share of ordinary text among the random strings reported. Random strings
+    share of ordinary text among the random strings reported, and that of random
+    strings among those left out. Random strings
     that touch a known form aren't reported again. A null or empty text has no
     secrets.
     """
@@ -123,15 +130,16 @@ def find_secrets(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), rate: fl
     found = Staging(docs.sparkSession, "secrets").keep(rows.select(
         *[f"_{c}" for c in carry], F.transform("known", slim).alias("known"),
         F.transform("candidates", lambda s: F.struct(
-            slim(s).alias("span"), s["test"]["random"].alias("random"), s["test"]["band"].alias("band"), s["test"]["unlike"].alias("unlike"))).alias("candidates")))
-    least = F.lit(FINEST + 1)
-    limits = _thresholds(found, rate)
+            slim(s).alias("span"), *[s["test"][c].alias(c) for c in ("band", "unlike_random", "unlike_text")])).alias("candidates")))
+    limits = {kind: _thresholds(found, kind, rate) for kind in ("random", "text")}
 
-    def reported(s: Column) -> Column:
-        limit = least
-        for band, unlike in limits.items():
+    def found_unlike(s: Column, kind: str) -> Column:
+        limit = F.lit(FINEST + 1)
+        for band, unlike in limits[kind].items():
             limit = F.when(s["band"] == band, F.lit(unlike)).otherwise(limit)
-        return s["random"] & (s["unlike"] >= limit)
+        return s[f"unlike_{kind}"] >= limit
+
+    reported = lambda s: ~found_unlike(s, "random") & found_unlike(s, "text")
 
     more = F.transform(F.filter("candidates", reported), lambda s: s["span"])
     return found.select(*[F.col(f"_{c}").alias(c) for c in carry], F.sort_array(F.concat("known", more)).alias("spans"))

@@ -142,21 +142,38 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, like: Simi
     return staging.keep(both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"))
 
 
+def _shared_ngrams(classes: DataFrame, like: Similarity) -> DataFrame:
+    """The prefix n-grams by which sets can be linked: a row for each set, with the set in which the fewest are rarer.
+
+    A row is early if the n-grams from there on suffice for a link with a set
+    of the same size. Of two linked sets, the smaller one has an early row for
+    the first n-gram that they share. An n-gram without early rows links
+    nothing, such as those of a template to which each text adds much of its own.
+    """
+    grams = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram"))
+    grams = grams.withColumn("early", F.col("n") - F.col("place") >= like.overlap(F.col("n"), F.col("n")))
+    several = grams.groupBy("gram").agg(F.min_by("node", "place").alias("first"), F.min("node").alias("least"), F.max("node").alias("most"),
+                                        F.bool_or("early").alias("linking"))
+    return grams.join(several.where("linking and least != most").select("gram", "first"), "gram")
+
+
 def _unconnected_pairs(shared: DataFrame, component: DataFrame, like: Similarity) -> DataFrame:
     """Pairs that share a prefix n-gram, lie in different components and can still be similar enough.
 
     Most members of an n-gram are usually connected to its first one. The
     others are joined with all members; those are never joined with each other.
     Before the first n-gram that two sets share they have nothing in common, so
-    on that row enough n-grams must be left in both.
+    on that row enough n-grams must be left in both. That takes an early row of
+    the smaller set, so late rows are joined with early ones only.
     """
     of = lambda node, name: component.select(F.col("node").alias(node), F.col("component").alias(name))
     rows = shared.join(of("node", "own"), "node", "left").join(of("first", "main"), "first", "left").select(
-        "gram", "node", "n", "place", "first", F.coalesce("own", "node").alias("own"), F.coalesce("main", "first").alias("main"))
-    a = rows.where("own != main").select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "own")])
+        "gram", "node", "n", "place", "early", "first", F.coalesce("own", "node").alias("own"), F.coalesce("main", "first").alias("main"))
+    a = rows.where("own != main").select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "early", "own")])
     b = rows.where("node != first")
     left = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place"))
-    return a.join(b, "gram").where(
+    met = a.where("early_a").join(b, "gram").unionByName(a.where("not early_a").join(b.where("early"), "gram"))
+    return met.where(
         (F.col("own_a") != F.col("own")) & ((F.col("own") == F.col("main")) | (F.col("node_a") < F.col("node")))
         & (100 * F.least("n_a", "n") >= like.percent * F.greatest("n_a", "n"))
         & (left >= like.overlap(F.col("n_a"), F.col("n")))
@@ -181,10 +198,7 @@ def _grouped(docs: DataFrame, like: Similarity, staging: Staging) -> DataFrame:
     classes = staging.keep(first.join(prefixes, first["doc_id"].eqNullSafe(prefixes["doc_id"]) & (first["text_key"] == prefixes["text_key"])).select(
         "node", first["doc_id"], first["text_key"], "n", "prefix", "ranges"))
 
-    grams = classes.select("node", "n", F.posexplode("prefix").alias("place", "gram"))
-    several = grams.groupBy("gram").agg(F.min_by("node", "place").alias("first"), F.min("node").alias("least"), F.max("node").alias("most"))
-    several = several.where("least != most").select("gram", "first")
-    shared = staging.keep(grams.join(several, "gram"))
+    shared = staging.keep(_shared_ngrams(classes, like))
     stars = staging.keep(shared.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct())
     profiles = classes.dropDuplicates(["node"])
     links = _verified(stars, profiles, texts, like, staging)

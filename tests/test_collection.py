@@ -223,6 +223,21 @@ def test_batch_reads_only_its_own_days_and_paths(spark, work, monkeypatch):
     assert {r.date_utc.day for r in state.clean().collect()} == {1, 3, 4, 6}
 
 
+def test_state_split_by_months_equals_batch_clean(spark, work):
+    rows = [("raw/TSTA/a.json", body([entry(T0), entry(T0 + 86400), entry(T0 + 40 * 86400)]), datetime(2026, 9, 20), 1),
+            ("raw/TSTA/b.json", body([entry(T0, aqi=4), {"main": {"aqi": 1}}]), datetime(2026, 9, 21), 2),
+            ("raw/TSTA/a.json", body([entry(T0 + 86400, aqi=5)]), datetime(2026, 9, 22), 3)]
+    state = cs.CleanState(spark, f"{work}/state", split=cs.BY_MONTH)
+    changed = [cs.apply_landings(state, landings(spark, [r])) for r in rows]
+    assert changed == [["2026-08", "2026-09"], ["2026-08"], ["2026-08", "2026-09"]]
+    current = current_parsed(landings(spark, rows))
+    again = cs.CleanState(spark, f"{work}/state", split=cs.BY_MONTH)
+    assert sorted(again.clean().collect()) == sorted(rd.clean_from_landings(current).collect())
+    assert sorted(again.rejects().collect()) == sorted(rd.rejections(rd.classify_entries(current)).collect())
+    with pytest.raises(ValueError):
+        cs.CleanState(spark, f"{work}/state")
+
+
 def test_csv_keeps_line_breaks_and_empty_names(spark, work):
     rows = [("raw/TSTA/a.json", body([entry(T0)], meta={"ville": "Two\nlines", "abbr": "TSTA"}), LATER, 1),
             ("raw/TSTB/b.json", body([entry(T0)], meta={"ville": "", "abbr": "TSTB"}), LATER, 2)]

@@ -11,6 +11,7 @@ import os
 import time
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from brume.plans.gaps import gap_requests
 from brume.plans.pacing import DryRun, Pace, fetch_paced
 from brume.schemas import SITES
 from brume.sinks.csv import export_by_city, read_clean_csv_text, typed_clean
+from brume.sinks import raw_landing
 from brume.sinks.raw_landing import land_raw
 from brume.sinks.warehouse import Warehouse
 from brume.sources.landings import current_parsed, read_raw_folder
@@ -368,3 +370,17 @@ def test_snapshot_run_ends_in_the_reports(spark, sites, work):
     assert {r.ville: r.nb_mesures for r in reports["readings_per_city"].collect()} == {"Testville": 1, "Autreville": 1}
     again = run_and_report(spark, sites, none, collector, wh, "2026-08-01 07:00:00", f"{work}/again", reports_only=True)
     assert again["total_readings"].first().total == 2 and len(os.listdir(f"{work}/raw/TSTA")) == 1
+
+
+def test_files_get_their_names_once_when_a_task_is_repeated(work):
+    bodies = pa.RecordBatch.from_pydict({"abbr": ["TSTA", "TSTA"], "file_name": ["a.json", "b.json"], "body": ['{"é": 1}', "{}"]})
+    written = list(raw_landing._write_bodies(f"{work}/raw/.landing", [bodies]))
+    assert not os.path.exists(f"{work}/raw/TSTA")
+    for _ in range(2):
+        assert sum(b.num_rows for b in raw_landing._name_files(f"{work}/raw", written)) == 2
+    assert sorted(os.listdir(f"{work}/raw/TSTA")) == ["a.json", "b.json"]
+    with open(f"{work}/raw/TSTA/a.json", encoding="utf-8") as f:
+        assert f.read() == '{"é": 1}'
+    os.remove(f"{work}/raw/TSTA/b.json")
+    with pytest.raises(OSError, match="b.json"):
+        list(raw_landing._name_files(f"{work}/raw", written))

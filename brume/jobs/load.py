@@ -67,7 +67,7 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
     with wh.change():
         added = _extend_dimensions(clean, wh)
         fresh = fx.new_facts(_resolved(valid, wh), wh.table(FACTS, months_of(valid)))
-        inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh)))
+        inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh, fx.largest_id(wh.table(FACTS)))))
     return LoadReport(attempted, inserted, n_rejected, *added)
 
 
@@ -106,7 +106,7 @@ def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratc
     _reject(spark, clean, scratch)
     with wh.change():
         _extend_dimensions(clean, wh)
-        fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)))
+        fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)), fx.largest_id(wh.table(FACTS)))
         values = F.struct(*fx.MEASURES)
         new = fx.as_fact_rows(fresh).select(*fx.FACT_KEYS, F.col("fait_id").alias("new_id"), values.alias("new"))
         old = wh.table(FACTS, months_of(valid)).select(*fx.FACT_KEYS, "fait_id", values.alias("old"))

@@ -70,22 +70,18 @@ def new_facts(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     return first_per_minute(resolved).join(stored_keys(facts), FACT_KEYS, "left_anti")
 
 
-#: Bits that each key takes in a fact's id.
-KEY_BITS = {"ville_id": 24, "date_id": 20, "heure_id": 18}
+def largest_id(facts: DataFrame) -> int:
+    """The largest stored fact id, 0 without facts."""
+    return facts.agg(F.max("fait_id")).first()[0] or 0
 
 
-def with_fact_ids(rows: DataFrame) -> DataFrame:
-    """Give new facts an id made of their keys.
+def with_fact_ids(rows: DataFrame, after: int = 0) -> DataFrame:
+    """Give new facts ids above ``after``, the largest that is stored, whatever their keys are.
 
-    Keys are unique together, so the ids are too, whoever makes them and
-    whenever. No stored id has to be read. The highest bit tells them from ids
-    counted up from 1. A key too large for its bits is an error.
+    Every task counts in a range of its own, so the ids have gaps but no task
+    sees all rows.
     """
-    made = F.lit(1).cast("long")
-    for key, bits in KEY_BITS.items():
-        fits = F.col(key).between(0, (1 << bits) - 1)
-        made = F.shiftleft(made, bits) + F.when(fits, F.col(key)).otherwise(F.raise_error(F.lit(f"{key} needs more than {bits} bits")).cast("long"))
-    return rows.withColumn("fait_id", made)
+    return rows.withColumn("fait_id", F.monotonically_increasing_id() + F.lit(after + 1).cast("long"))
 
 
 def as_fact_rows(rows: DataFrame) -> DataFrame:

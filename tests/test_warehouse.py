@@ -10,11 +10,12 @@ from brume.jobs.load import apply_revisions, load_warehouse
 from brume.jobs.sync import sync_if_changed
 from brume.operators import facts as fx
 from brume.operators.fingerprint import table_fingerprint
+from brume.oracles import ORACLE_SQL
 from brume.schemas import WAREHOUSE_TABLES
 from brume.sinks import folders, warehouse as store
 from brume.sinks.warehouse import FACTS, Warehouse
 
-from support import data_dir
+from support import TABLES, compare, data_dir, duck, rows_of_duck, rows_of_spark
 from test_cleaning import LATER, T0, body, clean_of, entry
 
 DAY = 86400
@@ -143,3 +144,23 @@ def test_constraints_are_counted_from_one_scan_of_each_table(spark):
     folder = data_dir("sf0.001")
     plan = fx.check_constraints({n: spark.read.parquet(f"{folder}/{n}.parquet") for n in WAREHOUSE_TABLES})._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[-1].count("FileScan parquet") == 4
+
+
+#: Jobs that add facts to stored ones, and what they return.
+ADDING = {
+    "append_new_facts": lambda found: found,
+}
+
+
+@pytest.mark.parametrize("name", ADDING)
+def test_facts_are_added_whatever_the_stored_ids(spark, work, name):
+    for table in TABLES:
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").coalesce(1)
+        large = {c: F.col(c) + 10 ** 12 for c in fx.FACT_KEYS if c in rows.columns}
+        rows.withColumns(large).write.parquet(f"{work}/{table}.parquet")
+    con = duck(f"{work}/*")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{work}/{table}.parquet/*.parquet')")
+    sql = ORACLE_SQL["load_warehouse" if name == "load_warehouse" else "append_new_facts"]
+    sql = {"apply_revisions": f"SELECT {', '.join(fx.MINUTE)} FROM ({sql})", "sync_if_changed": f"SELECT count(*) AS facts_inserted FROM ({sql})"}.get(name, sql)
+    assert compare(rows_of_spark(ADDING[name](getattr(runs, name)(spark, work))), rows_of_duck(con, sql)) == []

@@ -148,6 +148,7 @@ def test_constraints_are_counted_from_one_scan_of_each_table(spark):
 
 #: Jobs that add facts to stored ones, and what they return.
 ADDING = {
+    "load_warehouse": lambda found: found,
     "append_new_facts": lambda found: found,
     "apply_revisions": lambda found: found.where("change = 'added'").select(*fx.MINUTE),
 }

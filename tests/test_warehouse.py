@@ -151,6 +151,7 @@ ADDING = {
     "load_warehouse": lambda found: found,
     "append_new_facts": lambda found: found,
     "apply_revisions": lambda found: found.where("change = 'added'").select(*fx.MINUTE),
+    "sync_if_changed": lambda found: found.select("facts_inserted"),
 }
 
 

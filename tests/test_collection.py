@@ -19,6 +19,7 @@ from brume.jobs.clean import build_clean
 from brume.jobs.collect import Collector, collect_hours, fill_gaps, hourly_etl, run_and_report
 from brume.operators import readings as rd
 from brume.plans import fetch as fe
+from brume.plans import pacing
 from brume.plans import requests as rq
 from brume.plans.gaps import gap_requests
 from brume.plans.pacing import DryRun, Pace, fetch_paced
@@ -318,6 +319,18 @@ def test_paced_calls_keep_their_distance_and_waits(spark, work, fail):
     assert {r.abbr for r in responses.where("status != 'ok'").collect()} == {a for a, n in fail.items() if n > 2}
 
 
+def test_requests_are_numbered_by_several_tasks(spark, work):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("at")).repartition(5)
+    # Small ranges aren't put together, as large ones wouldn't be.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = pacing._numbered(rows, ["at"], "place", f"{work}/numbered")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert numbered.where("place != at").isEmpty() and numbered.select("place").distinct().count() == 5000
+    assert len([f for f in os.listdir(f"{work}/numbered") if f.startswith("part-")]) > 1
+
+
 def test_slow_calls_in_four_tasks_stay_within_the_limit(spark, work):
     plan = rq.hourly_plan(spark.createDataFrame([(f"S{i}", "x", "FR", 1.0, 2.0) for i in range(16)], SITES), "2026-08-01 06:00:00")
     pace = Pace(interval=0.2, parallel=4)

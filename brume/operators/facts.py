@@ -79,9 +79,9 @@ def with_fact_ids(rows: DataFrame, after: int = 0) -> DataFrame:
     """Give new facts ids above ``after``, the largest that is stored, whatever their keys are.
 
     Every task counts in a range of its own, so the ids have gaps but no task
-    sees all rows.
+    sees all rows. The highest bit tells them from ids counted up from 1.
     """
-    return rows.withColumn("fait_id", F.monotonically_increasing_id() + F.lit(after + 1).cast("long"))
+    return rows.withColumn("fait_id", F.monotonically_increasing_id() + F.lit(max(after + 1, 1 << 62)).cast("long"))
 
 
 def as_fact_rows(rows: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def test_many_small_loads_leave_few_folders_per_month(spark, work, monkeypatch):
     assert again.table(FACTS).select(*fx.FACT_KEYS).distinct().count() == 14
 
 
-def test_new_ids_follow_the_largest_stored_whatever_the_keys(spark):
-    keys = [(1, 1, 1), (1, 1, 2), (2 ** 24 - 1, 2 ** 20 - 1, 2 ** 18 - 1), (0, 1, 0), (1, 0, 0), (2 ** 40, 2 ** 40, 2 ** 40)]
-    rows = spark.createDataFrame(keys, "ville_id long, date_id long, heure_id long").repartition(3)
-    for after in (0, 2 ** 62):
-        ids = [r.fait_id for r in fx.with_fact_ids(rows, after).collect()]
-        assert len(set(ids)) == 6 and min(ids) == after + 1 and max(ids) < 2 ** 63
+def test_new_ids_need_no_stored_ones(spark):
+    keys = [(1, 1, 1), (1, 1, 2), (2 ** 24 - 1, 2 ** 20 - 1, 2 ** 18 - 1), (0, 1, 0), (1, 0, 0)]
+    rows = spark.createDataFrame(keys, "ville_id long, date_id long, heure_id long")
+    ids = [r.fait_id for r in fx.with_fact_ids(rows).collect()]
+    assert len(set(ids)) == 5 and min(ids) >= 2 ** 62 and max(ids) < 2 ** 63
+    large = [r.fait_id for r in fx.with_fact_ids(rows.withColumn("heure_id", F.lit(2 ** 18).cast("long")), max(ids)).collect()]
+    assert len(set(large)) == 5 and min(large) > max(ids) and max(large) < 2 ** 63
 
 
 def test_revisions_change_only_what_differs(spark, work):

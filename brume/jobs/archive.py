@@ -8,7 +8,7 @@ so a new landing changes its own archive alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +29,18 @@ def _with_archive(landings: DataFrame) -> DataFrame:
                                  "month": F.coalesce(F.regexp_extract(name, r"(?<!\d)(\d{6})\d{2}(?!\d)", 1), F.lit(""))})
 
 
+def _key() -> Column:
+    """An archive's key. In hexadecimal digits, any folder name is a plain one."""
+    return F.concat_ws("-", F.hex(F.encode("folder", "UTF-8")), "month").alias("key")
+
+
 class RawArchive(FolderStore):
-    """``files`` are landings, split by archive; ``archives`` has a row for each."""
+    """``files`` are landings, split by archive; ``archives`` has a row for each and isn't split."""
 
     schemas = {"files": LANDINGS, "archives": SUMMARY}
 
-    def keyed(self, name: str, rows: DataFrame) -> DataFrame:
-        named = _with_archive(rows) if name == "files" else rows
-        # In hexadecimal digits, any folder name is a plain key.
-        return named.select(*rows.columns, F.concat_ws("-", F.hex(F.encode("folder", "UTF-8")), "month").alias("key"))
+    def keyed(self, name: str, rows: DataFrame) -> DataFrame | None:
+        return _with_archive(rows).select(*rows.columns, _key()) if name == "files" else None
 
     def landings(self) -> DataFrame:
         """The archived files, to be cleaned like any landings."""
@@ -57,16 +60,16 @@ def archive_raw(landings: DataFrame, archive: RawArchive) -> list[tuple[str, str
                                         F.coalesce(F.sum("v.size"), F.lit(0)).cast("long").alias("n_bytes"), F.sum(mark).cast("decimal(38,0)").alias("digest"))
     changed = now.exceptAll(archive.table("archives")).persist()
     try:
-        written = sorted((r["folder"], r["month"]) for r in changed.collect())
-        if not written:
+        found = changed.select(*ARCHIVE, _key()).collect()
+        if not found:
             return []
-        keys = [r["key"] for r in archive.keyed("archives", changed).select("key").collect()]
         wanted = current.join(changed.select(*ARCHIVE), [*ARCHIVE], "left_semi").select("path", "v.file_id", "v.landed_at")
         texts = landings.join(wanted, landings["path"].eqNullSafe(wanted["path"]) & landings["file_id"].eqNullSafe(wanted["file_id"])
                               & landings["landed_at"].eqNullSafe(wanted["landed_at"]), "left_semi")
         with archive.change():
-            archive.replace_keys("files", texts, keys)
-            archive.replace_keys("archives", changed, keys)
-        return written
+            archive.replace_keys("files", texts, [r["key"] for r in found])
+            others = archive.table("archives").join(changed.select(*ARCHIVE), [*ARCHIVE], "left_anti")
+            archive.replace("archives", others.unionByName(changed))
+        return sorted((r["folder"], r["month"]) for r in found)
     finally:
         changed.unpersist()

@@ -32,6 +32,15 @@ def test_a_new_landing_changes_only_its_own_archive(spark, work):
     assert clean(store.landings()) == clean(landings(spark, more)) and store.landings().count() == 4
 
 
+def test_the_list_of_archives_is_one_folder(spark, work):
+    files = [(f"raw/T{n}/T{n}_20260801T060000Z.json", "{}", LATER, n) for n in range(5)]
+    store = RawArchive(spark, f"{work}/archive")
+    for n in (4, 5):
+        archive_raw(landings(spark, files[:n]), store)
+        assert sum(p.table == "archives" for p in store.parts) == 1 and store.table("archives").count() == n
+        assert sum(p.table == "files" for p in store.parts) == n
+
+
 def test_archives_of_all_landings_add_up(spark):
     folder = data_dir("sf0.001")
     total = runs.archive_raw(spark, folder).agg(F.sum(F.col("n_files") + F.col("n_older"))).first()[0]

@@ -52,6 +52,11 @@ def _resolved(rows: DataFrame, wh: Warehouse) -> DataFrame:
     return fx.resolve_fact_keys(rows, wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure"))
 
 
+def _stored(wh: Warehouse, months: list[str], more: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
+    """The facts of some months by minute."""
+    return fx.facts_by_minute(wh.table(FACTS, months), wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure"), more, how)
+
+
 def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:
     """Extend dimensions, then add new facts; a second run adds nothing.
 
@@ -66,7 +71,7 @@ def load_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch
         return LoadReport(0, 0, n_rejected)
     with wh.change():
         added = _extend_dimensions(clean, wh)
-        fresh = fx.new_facts(_resolved(valid, wh), wh.table(FACTS, months_of(valid)))
+        fresh = fx.new_facts(_resolved(valid, wh), _stored(wh, months_of(valid)))
         inserted = wh.add(FACTS, fx.as_fact_rows(fx.with_fact_ids(fresh, fx.largest_id(wh.table(FACTS)))))
     return LoadReport(attempted, inserted, n_rejected, *added)
 
@@ -94,7 +99,7 @@ def rebuild_warehouse(spark: SparkSession, clean: DataFrame, wh: Warehouse,
 
 
 def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> DataFrame:
-    """Bring revised readings and new minutes into the facts; returns ``ville_id``, ``date_id``, ``heure_id`` and ``change`` of those.
+    """Bring revised readings and new minutes into the facts; returns ``fait_id`` and ``change`` of those.
 
     A fact's AQI and pollutants are replaced as a whole, nulls included, by
     those of the earliest clean reading of its minute. Facts without a clean
@@ -108,22 +113,23 @@ def apply_revisions(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratc
         _extend_dimensions(clean, wh)
         fresh = fx.with_fact_ids(fx.first_per_minute(_resolved(valid, wh)), fx.largest_id(wh.table(FACTS)))
         values = F.struct(*fx.MEASURES)
-        new = fx.as_fact_rows(fresh).select(*fx.FACT_KEYS, F.col("fait_id").alias("new_id"), values.alias("new"))
-        old = wh.table(FACTS, months_of(valid)).select(*fx.FACT_KEYS, "fait_id", values.alias("old"))
+        ids = [*fx.FACT_KEYS, "fait_id"]
+        new = fresh.select(*fx.MINUTE, F.struct(*ids).alias("new_ids"), values.alias("new"))
+        old = _stored(wh, months_of(valid), (*ids,), "left").select(*fx.MINUTE, F.struct(*ids).alias("old_ids"), values.alias("old"))
         change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")), "revised"))
-        both = old.join(new, fx.FACT_KEYS, "full").withColumn("change", change)
+        both = old.join(new, fx.MINUTE, "full").select(F.coalesce("old_ids", "new_ids").alias("ids"), "old", "new", change.alias("change")).select("ids.*", "old", "new", "change")
         both.write.mode("overwrite").parquet(f"{scratch}/compared")
         both = spark.read.schema(both.schema).parquet(f"{scratch}/compared")
 
-        changed = both.where(F.col("change").isNotNull()).select(*fx.FACT_KEYS, "change")
+        changed = both.where(F.col("change").isNotNull())
         dates = wh.table("dim_date").select("date_id", "date_utc")
         months = months_of(changed.join(dates, "date_id"))
         if months:
             now = F.coalesce("new", "old")
             rows = both.join(dates.where(F.date_format("date_utc", MONTH).isin(months)), "date_id", "left_semi").select(
-                *fx.FACT_KEYS, F.coalesce("fait_id", "new_id").alias("fait_id"), *[now[m].alias(m) for m in fx.MEASURES])
+                *ids, *[now[m].alias(m) for m in fx.MEASURES])
             wh.replace_keys(FACTS, rows, months)
-    return changed
+    return changed.select("fait_id", "change")
 
 
 class StrictLoadConflict(RuntimeError):
@@ -137,13 +143,8 @@ class StrictLoadConflict(RuntimeError):
 
 def strict_conflicts_of(spark: SparkSession, clean: DataFrame, wh: Warehouse) -> DataFrame:
     """Minute keys of the valid clean rows that are stored already or repeated in the batch."""
-    ville, date, heure = wh.table("dim_ville"), wh.table("dim_date"), wh.table("dim_heure")
     rows = fx.valid_rows(clean).select(*fx.MINUTE)
-    keyed = (rows
-             .join(ville.select("abbr", "ville_id"), "abbr", "left")
-             .join(date.select("date_utc", "date_id"), "date_utc", "left")
-             .join(heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
-    return fx.strict_conflicts(keyed, wh.table(FACTS, months_of(rows)))
+    return fx.strict_conflicts(rows, _stored(wh, months_of(rows)))
 
 
 def load_strict(spark: SparkSession, clean: DataFrame, wh: Warehouse, scratch: str) -> LoadReport:

@@ -3,6 +3,9 @@
 A fact is one reading per city and minute (``ville_id``, ``date_id``,
 ``heure_id``). Within a batch the earliest second of a minute wins; a stored
 fact is never revised, so later versions of a reading never reach it.
+
+A stored dimension may hold a city code, date or time of day under several ids,
+as after a merge of warehouses. So minutes are compared by what the ids stand for.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ def _require(id_col: str, what: str) -> Column:
                   F.raise_error(F.lit(f"no {what} id for a clean row"))).otherwise(F.col(id_col))
 
 
+def _one_id(dimension: DataFrame, key: str, id_col: str) -> DataFrame:
+    """The smallest id of each natural key, so that no row is joined to two."""
+    return dimension.groupBy(key).agg(F.min(id_col).alias(id_col))
+
+
 def resolve_fact_keys(rows: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
                       dim_heure: DataFrame) -> DataFrame:
     """Add ``ville_id``, ``date_id`` and ``heure_id`` by natural key.
@@ -42,9 +50,9 @@ def resolve_fact_keys(rows: DataFrame, dim_ville: DataFrame, dim_date: DataFrame
     a write of the result fails as a whole and commits nothing.
     """
     joined = (rows
-              .join(dim_ville.select("abbr", "ville_id"), "abbr", "left")
-              .join(dim_date.select("date_utc", "date_id"), "date_utc", "left")
-              .join(dim_heure.select("heure_utc", "heure_id"), "heure_utc", "left"))
+              .join(_one_id(dim_ville, "abbr", "ville_id"), "abbr", "left")
+              .join(_one_id(dim_date, "date_utc", "date_id"), "date_utc", "left")
+              .join(_one_id(dim_heure, "heure_utc", "heure_id"), "heure_utc", "left"))
     return joined.select(
         *rows.columns,
         _require("ville_id", "city").alias("ville_id"),
@@ -55,19 +63,14 @@ def resolve_fact_keys(rows: DataFrame, dim_ville: DataFrame, dim_date: DataFrame
 
 def first_per_minute(resolved: DataFrame) -> DataFrame:
     """The earliest reading of each city minute."""
-    w = Window.partitionBy(*FACT_KEYS).orderBy(F.col("timestamp_utc").asc())
+    w = Window.partitionBy(*MINUTE).orderBy(F.col("timestamp_utc").asc())
     return (resolved.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def stored_keys(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_KEYS).where(
-        F.col("ville_id").isNotNull() & F.col("date_id").isNotNull() & F.col("heure_id").isNotNull())
-
-
-def new_facts(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """First readings of the minutes the stored facts do not hold yet."""
-    return first_per_minute(resolved).join(stored_keys(facts), FACT_KEYS, "left_anti")
+def new_facts(resolved: DataFrame, stored: DataFrame) -> DataFrame:
+    """First readings of the minutes that aren't in ``stored``, as :func:`facts_by_minute` gives them."""
+    return first_per_minute(resolved).join(stored.select(*MINUTE), MINUTE, "left_anti")
 
 
 def largest_id(facts: DataFrame) -> int:
@@ -88,19 +91,11 @@ def as_fact_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in FAIT.fields])
 
 
-def strict_conflicts(resolved_or_keys: DataFrame, facts: DataFrame) -> DataFrame:
-    """Keys of a batch that are already stored or held by two or more batch rows.
-
-    ``resolved_or_keys`` carries the natural minute key and the fact ids where
-    the dimensions know them (null otherwise: such a minute cannot be stored).
-    """
-    per_key = (resolved_or_keys.groupBy(*MINUTE)
-               .agg(F.count(F.lit(1)).alias("batch_rows"),
-                    F.first("ville_id", ignorenulls=True).alias("ville_id"),
-                    F.first("date_id", ignorenulls=True).alias("date_id"),
-                    F.first("heure_id", ignorenulls=True).alias("heure_id")))
-    stored = stored_keys(facts).distinct().withColumn("in_store", F.lit(True))
-    flagged = per_key.join(stored, FACT_KEYS, "left").select(
+def strict_conflicts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Minutes of a batch that are in ``stored`` already or held by two or more batch rows."""
+    per_key = rows.groupBy(*MINUTE).agg(F.count(F.lit(1)).alias("batch_rows"))
+    held = stored.select(*MINUTE).distinct().withColumn("in_store", F.lit(True))
+    flagged = per_key.join(held, MINUTE, "left").select(
         *MINUTE, F.coalesce(F.col("in_store"), F.lit(False)).alias("in_store"),
         F.col("batch_rows").cast("long").alias("batch_rows"))
     return flagged.where(F.col("in_store") | (F.col("batch_rows") >= 2))
@@ -122,12 +117,15 @@ def full_view(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
 
 
 def facts_by_minute(facts: DataFrame, dim_ville: DataFrame, dim_date: DataFrame,
-                    dim_heure: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
-    """Stored facts through their dimensions: natural minute key and measures, then the columns in ``more``."""
+                    dim_heure: DataFrame, more: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
+    """Stored facts through their dimensions: natural minute key and measures, then the columns in ``more``.
+
+    With ``how="left"``, facts whose ids no dimension knows stay, with nulls in their key.
+    """
     joined = (facts
-              .join(dim_ville.select("ville_id", "abbr"), "ville_id")
-              .join(dim_date.select("date_id", "date_utc"), "date_id")
-              .join(dim_heure.select("heure_id", "heure_utc"), "heure_id"))
+              .join(dim_ville.select("ville_id", "abbr"), "ville_id", how)
+              .join(dim_date.select("date_id", "date_utc"), "date_id", how)
+              .join(dim_heure.select("heure_id", "heure_utc"), "heure_id", how))
     return joined.select(*MINUTE, *MEASURES, *more)
 
 
@@ -218,9 +216,9 @@ appended AS (
 )"""
 
 RESOLVE_FACT_KEYS_SQL = f"""WITH {RAW_STEPS_SQL}, {CITY_ROWS_SQL}, {NEW_DIMENSION_ROWS_SQL},
-all_cities AS (SELECT abbr, ville_id FROM dim_ville UNION ALL SELECT abbr, ville_id FROM new_cities),
-all_dates AS (SELECT date_utc, date_id FROM dim_date UNION ALL SELECT date_utc, date_id FROM new_dates),
-all_times AS (SELECT heure_utc, heure_id FROM dim_heure UNION ALL SELECT heure_utc, heure_id FROM new_times)
+all_cities AS (SELECT abbr, min(ville_id) AS ville_id FROM (SELECT abbr, ville_id FROM dim_ville UNION ALL SELECT abbr, ville_id FROM new_cities) GROUP BY abbr),
+all_dates AS (SELECT date_utc, min(date_id) AS date_id FROM (SELECT date_utc, date_id FROM dim_date UNION ALL SELECT date_utc, date_id FROM new_dates) GROUP BY date_utc),
+all_times AS (SELECT heure_utc, min(heure_id) AS heure_id FROM (SELECT heure_utc, heure_id FROM dim_heure UNION ALL SELECT heure_utc, heure_id FROM new_times) GROUP BY heure_utc)
 SELECT c.abbr, c.timestamp_utc, v.ville_id, d.date_id, h.heure_id
 FROM clean c JOIN all_cities v USING (abbr) JOIN all_dates d USING (date_utc)
 JOIN all_times h USING (heure_utc)

@@ -247,7 +247,7 @@ def apply_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = restored_warehouse(spark, tables_dir, "apply_revisions_wh")
     changed = _revise(spark, build.clean(), wh, f"{build.out_dir}/revisions")
     star = wh.star()
-    facts = star.facts.join(changed, fx.FACT_KEYS, "left").withColumn("change", F.coalesce("change", F.lit("kept")))
+    facts = star.facts.join(changed, "fait_id", "left").withColumn("change", F.coalesce("change", F.lit("kept")))
     return fx.facts_by_minute(facts, star.dim_ville, star.dim_date, star.dim_heure, ("change",))
 
 

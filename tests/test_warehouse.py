@@ -168,3 +168,23 @@ def test_facts_are_added_whatever_the_stored_ids(spark, work, name):
     sql = ORACLE_SQL["load_warehouse" if name == "load_warehouse" else "append_new_facts"]
     sql = {"apply_revisions": f"SELECT {', '.join(fx.MINUTE)} FROM ({sql})", "sync_if_changed": f"SELECT count(*) AS facts_inserted FROM ({sql})"}.get(name, sql)
     assert compare(rows_of_spark(ADDING[name](getattr(runs, name)(spark, work))), rows_of_duck(con, sql)) == []
+
+
+@pytest.mark.parametrize("name", [*ADDING, "resolve_fact_keys", "append_strict"])
+def test_a_minute_counts_once_when_dimensions_hold_keys_twice(spark, work, name):
+    # Made up for the test: every city, date and time has a second id, and half of the facts use it.
+    for table in TABLES:
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").coalesce(1)
+        second = {c: F.col(c) + 10 ** 12 for c in fx.FACT_KEYS if c in rows.columns}
+        if table == FACTS:
+            rows = rows.withColumns({c: F.when(F.col("fait_id") % 2 == 0, larger).otherwise(F.col(c)) for c, larger in second.items()})
+        elif second:
+            rows = rows.unionByName(rows.withColumns(second))
+        rows.write.parquet(f"{work}/{table}.parquet")
+    con = duck(f"{work}/*")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{work}/{table}.parquet/*.parquet')")
+    sql = ORACLE_SQL[name if name in ("load_warehouse", "resolve_fact_keys", "append_strict") else "append_new_facts"]
+    sql = {"apply_revisions": f"SELECT {', '.join(fx.MINUTE)} FROM ({sql})", "sync_if_changed": f"SELECT count(*) AS facts_inserted FROM ({sql})"}.get(name, sql)
+    found = ADDING.get(name, lambda rows: rows)(getattr(runs, name)(spark, work))
+    assert compare(rows_of_spark(found), rows_of_duck(con, sql)) == []
